@@ -300,28 +300,29 @@ def histogram_density_overlay(df: DataFrame, cols: Sequence[str], bins: int = 20
 def correlation_matrix(df: DataFrame, cols: Sequence[str], nan_is_missing: bool = True) -> DataFrame:
     """Pearson correlation of every ordered pair of columns over complete rows: (col_a, col_b, r).
 
-    One aggregate pass with numerically stable sample variances and covariances. r is 1 on
-    the diagonal; off it r is NULL when either column is constant. No complete row, no output.
+    MLlib's ``Correlation.corr`` builds the small Gram matrix with one tree aggregation over
+    the assembled rows, whatever the number of pairs; only the k x k matrix reaches the
+    driver. r is 1 on the diagonal; off it r is NULL when either column is constant. No
+    complete row, no output.
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
     cols = list(cols)
+    spark = df.sparkSession
+    schema = "col_a string, col_b string, r double"
     rows = complete_rows(df.select(*cols), cols, nan_is_missing).select(
-        *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)])
-    k = len(cols)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.var_samp(f"_x{i}").alias(f"_v{i}") for i in range(k)]
-    aggs += [F.covar_samp(f"_x{i}", f"_x{j}").alias(f"_c{i}_{j}") for i in range(k) for j in range(i + 1, k)]
-    wide = rows.agg(*aggs)
-
-    def r(i: int, j: int) -> Column:
-        if i == j:
-            return F.lit(1.0)
-        a, b = min(i, j), max(i, j)
-        va, vb = F.col(f"_v{a}"), F.col(f"_v{b}")
-        raw = F.col(f"_c{a}_{b}") / F.sqrt(va * vb)
-        return F.when((va > 0) & (vb > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-
-    pairs = F.array(*[
-        F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), r(i, j).cast("double").alias("r"))
-        for i in range(k) for j in range(k)
-    ])
-    return wide.filter(F.col("_n") > 0).select(F.inline(pairs))
+        *[F.col(c).cast("double").alias(c) for c in cols])
+    if rows.isEmpty():
+        return spark.createDataFrame([], schema)
+    vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(rows).select("_v")
+    matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    out = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            if i == j:
+                out.append((a, b, 1.0))
+                continue
+            r = float(matrix[i, j])
+            out.append((a, b, None if math.isnan(r) else max(-1.0, min(1.0, r))))
+    return spark.createDataFrame(out, schema)
