@@ -171,8 +171,9 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
             grid.append((c, 1, float(lo), float(lo)))
             continue
         width = (hi - lo) / bins
+        # least() skips NULLs, so a missing value must stay NULL explicitly.
         b = F.least(F.lit(bins), (F.lit(1) + F.floor(F.lit(float(bins)) * (x - F.lit(lo)) / F.lit(hi - lo))).cast("int"))
-        bin_exprs.append(b.cast("int").alias(c))
+        bin_exprs.append(F.when(x.isNotNull(), b).cast("int").alias(c))
         grid += [(c, k, lo + (k - 1) * width, lo + k * width) for k in range(1, bins + 1)]
     grid_schema = StructType([
         StructField("column_name", StringType()), StructField("bin", IntegerType()),

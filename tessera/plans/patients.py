@@ -21,6 +21,7 @@ from tessera.operators.classification import (
     logistic,
     logistic_grid,
     scored_probability,
+    spread,
 )
 from tessera.operators.evaluation import auc_roc, metrics_report, roc_binned_curve, roc_per_row
 from tessera.operators.features import (
@@ -215,7 +216,7 @@ def _prepare(table: DataFrame) -> DataFrame:
     split = hash_split(table, ["record_id"], 0.8, SEED)
     folded = hash_folds(split, ["record_id"], NUM_FOLDS, SEED)
     assembled = VectorAssembler(inputCols=SCALED_FEATURES, outputCol="features").transform(folded)
-    return assembled.select("record_id", LABEL, "split_name", "fold", "features")
+    return spread(assembled.select("record_id", LABEL, "split_name", "fold", "features"), "record_id")
 
 
 def patient_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +246,7 @@ def patient_logistic_fit(spark: SparkSession, data_dir: str, reg_param: float =
 class _Tuned:
     """Cross-validation results of one model family on the shared split."""
 
-    def __init__(self, rows: DataFrame, family: str, parallelism: int = 2):
+    def __init__(self, rows: DataFrame, family: str, parallelism: int = 4):
         self.rows = rows
         train = rows.filter(F.col("split_name") == "train")
         self.train = train
@@ -348,3 +349,144 @@ def patient_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     replace_table(roc, "logistic_training_roc")
     rows.unpersist()
     return metrics_report(stored, "probability_1", LABEL, "prediction", ["model"])
+
+
+def patient_profiling_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile raw patient records before modelling and store each report as a table.
+
+    Reports: null counts, duplicate groups and their count, category frequencies, 20-bin
+    histograms with the kernel density's expected counts, the density curves, and the formatted
+    summary statistics of the coded features. Returns (report, table, n_rows) for each stored
+    report.
+    """
+    raw = patient_records(spark, data_dir)
+    reports = {
+        "null_counts": null_counts(raw, MODELLED_COLUMNS),
+        "duplicate_groups": duplicate_groups(raw, MODELLED_COLUMNS),
+        "duplicate_group_count": duplicate_summary(raw, MODELLED_COLUMNS),
+        "value_counts": value_counts(raw, VALUE_COUNT_COLUMNS),
+        "histogram_density_overlay": histogram_density_overlay(raw, DISTRIBUTION_COLUMNS, 20),
+        "kernel_density": kernel_density(raw, DISTRIBUTION_COLUMNS, 200),
+        "column_report": column_report(describe(encode(raw), MODEL_FEATURES, skip_nan=True)),
+    }
+    summary = []
+    for name, report in reports.items():
+        table = f"patient_profile_{name}"
+        stored = replace_table(report, table)
+        summary.append((name, table, stored.count()))
+    return spark.createDataFrame(summary, "report string, table string, n_rows bigint")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names).
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _num(c: str) -> str:
+    return f"CAST({c} AS DOUBLE)"
+
+
+def _finite(c: str) -> str:
+    return f"CASE WHEN isfinite({_num(c)}) THEN {_num(c)} END"
+
+
+NULL_COUNTS_SQL = _union([
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM patient_records"
+    for c in MODELLED_COLUMNS])
+
+DUPLICATE_GROUPS_SQL = (f"SELECT {', '.join(MODELLED_COLUMNS)}, count(*) AS n_rows FROM patient_records "
+                        f"GROUP BY {', '.join(MODELLED_COLUMNS)} HAVING count(*) > 1")
+
+DUPLICATE_GROUP_COUNT_SQL = f"""
+SELECT count(*) AS n_groups, CAST(coalesce(sum(n_rows - 1), 0) AS BIGINT) AS n_surplus_rows
+FROM ({DUPLICATE_GROUPS_SQL}) g
+"""
+
+VALUE_COUNTS_SQL = "SELECT column_name, value, count(*) AS n_rows FROM (" + _union([
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM patient_records" for c in VALUE_COUNT_COLUMNS
+]) + ") GROUP BY ALL"
+
+CATEGORY_CODES_SQL = """
+SELECT column_name, value, n_rows,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, value) - 1 AS DOUBLE) AS code
+FROM (SELECT column_name, value, count(*) AS n_rows FROM (
+        SELECT 'gender' AS column_name, gender AS value FROM patient_records
+        UNION ALL SELECT 'ethnicity', ethnicity FROM patient_records
+        UNION ALL SELECT 'smoking_status', smoking_status FROM patient_records)
+      WHERE value IS NOT NULL GROUP BY ALL)
+"""
+
+_CODED_SQL = f"""
+WITH codes AS ({CATEGORY_CODES_SQL})
+SELECT p.*, g.code AS gender_num, e.code AS ethnicity_num, s.code AS smoking_status_num
+FROM patient_records p
+LEFT JOIN codes g ON g.column_name = 'gender' AND g.value = p.gender
+LEFT JOIN codes e ON e.column_name = 'ethnicity' AND e.value = p.ethnicity
+LEFT JOIN codes s ON s.column_name = 'smoking_status' AND s.value = p.smoking_status
+"""
+
+ENCODED_CATEGORIES_SQL = f"SELECT record_id, gender_num, ethnicity_num, smoking_status_num FROM ({_CODED_SQL}) c"
+
+STAGE_PATIENT_TABLE_SQL = _CODED_SQL
+
+DESCRIBE_SQL = _union([
+    f"SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min, "
+    f"max(v) AS max FROM (SELECT CASE WHEN NOT isnan({_num(c)}) THEN {_num(c)} END AS v FROM ({_CODED_SQL}) c) t"
+    for c in MODEL_FEATURES])
+
+_COMPLETE_SQL = f"(SELECT * FROM ({_CODED_SQL}) c WHERE " + " AND ".join(
+    f"{c} IS NOT NULL AND NOT isnan({_num(c)})" for c in MODEL_FEATURES + [LABEL]) + ")"
+
+_FEATURES_PRESENT_SQL = f"(SELECT * FROM ({_CODED_SQL}) c WHERE " + " AND ".join(
+    f"{c} IS NOT NULL AND NOT isnan({_num(c)})" for c in MODEL_FEATURES) + ")"
+
+SCALE_FACTORS_SQL = _union([
+    f"SELECT '{c}' AS column_name, stddev_samp({_num(c)}) AS stddev, CASE WHEN stddev_samp({_num(c)}) > 0 "
+    f"THEN 1.0 / stddev_samp({_num(c)}) ELSE 0.0 END AS scale FROM {_COMPLETE_SQL} t"
+    for c in MODEL_FEATURES])
+
+ASSEMBLED_FEATURES_SQL = (f"SELECT record_id, [{', '.join(_num(c) for c in MODEL_FEATURES)}] AS features, {LABEL} "
+                          f"FROM {_COMPLETE_SQL} t")
+
+FEATURE_TABLE_SQL = (
+    f"WITH t AS {_COMPLETE_SQL}, s AS (SELECT "
+    + ", ".join(f"stddev_samp({_num(c)}) AS s_{c}" for c in MODEL_FEATURES)
+    + f" FROM t) SELECT record_id, {LABEL}, "
+    + ", ".join(f"CASE WHEN s_{c} > 0 THEN {_num(c)} / s_{c} ELSE 0.0 END AS {c}_scaled" for c in MODEL_FEATURES)
+    + " FROM t, s"
+)
+
+FEATURE_CORRELATION_SQL = _union([
+    (f"SELECT '{a}' AS col_a, '{b}' AS col_b, 1.0::DOUBLE AS r FROM {_FEATURES_PRESENT_SQL} t HAVING count(*) > 0"
+     if a == b else
+     f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN var_samp({_num(a)}) > 0 AND var_samp({_num(b)}) > 0 THEN "
+     f"greatest(-1.0, least(1.0, covar_samp({_num(a)}, {_num(b)}) / sqrt(var_samp({_num(a)}) * var_samp({_num(b)})))) END AS r "
+     f"FROM {_FEATURES_PRESENT_SQL} t HAVING count(*) > 0")
+    for a in MODEL_FEATURES for b in MODEL_FEATURES])
+
+HISTOGRAMS_SQL = _union([f"""
+SELECT '{c}' AS column_name, CAST(b.bin AS INTEGER) AS bin,
+       CASE WHEN s.lo = s.hi THEN s.lo ELSE s.lo + (b.bin - 1) * ((s.hi - s.lo) / 20) END AS bin_lo,
+       CASE WHEN s.lo = s.hi THEN s.lo ELSE s.lo + b.bin * ((s.hi - s.lo) / 20) END AS bin_hi,
+       (SELECT count(*) FROM (SELECT {_finite(c)} AS x FROM patient_records) v WHERE v.x IS NOT NULL AND
+          CASE WHEN s.lo = s.hi THEN 1 ELSE least(20, 1 + floor(20 * (v.x - s.lo) / (s.hi - s.lo))) END = b.bin) AS n_rows
+FROM (SELECT min({_finite(c)}) AS lo, max({_finite(c)}) AS hi FROM patient_records) s,
+     generate_series(1, 20) b(bin)
+WHERE s.lo IS NOT NULL AND (s.lo < s.hi OR b.bin = 1)""" for c in DISTRIBUTION_COLUMNS])
+
+KERNEL_DENSITY_SQL = _union([f"""
+SELECT '{c}' AS column_name, CAST(g.k AS INTEGER) AS point, s.lo + (g.k * (s.hi - s.lo)) / 199 AS x,
+       sum(exp(-0.5 * pow((s.lo + (g.k * (s.hi - s.lo)) / 199 - v.x) / s.h, 2))) / (s.n * s.h * sqrt(2 * pi())) AS density
+FROM (SELECT count(x) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) * pow(count(x), -0.2) AS h
+      FROM (SELECT {_finite(c)} AS x FROM patient_records)) s,
+     generate_series(0, 199) g(k),
+     (SELECT {_finite(c)} AS x FROM patient_records) v
+WHERE v.x IS NOT NULL AND s.n >= 2 AND s.h > 0
+GROUP BY g.k, s.lo, s.hi, s.n, s.h""" for c in DISTRIBUTION_COLUMNS])
+
+COLUMN_REPORT_SQL = f"""
+SELECT column_name, format('{{:,.2f}}', CAST(count AS DOUBLE)) AS count, format('{{:,.2f}}', mean) AS mean,
+       format('{{:,.2f}}', stddev) AS stddev, format('{{:,.2f}}', min) AS min, format('{{:,.2f}}', max) AS max
+FROM ({DESCRIBE_SQL}) d
+"""

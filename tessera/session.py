@@ -37,10 +37,11 @@ def local_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written intermediate tables.
+    """The shared folder for checkpoints and written intermediate (stage) tables.
 
-    Read from ``spark.checkpoint.dir`` (or a checkpoint directory set on the context).
-    It must be storage every executor can reach, never a machine-local temporary folder.
+    ``spark.checkpoint.dir`` when the session names one, else a checkpoint directory set on
+    the context, else ``<spark.sql.warehouse.dir>/tessera``. On a cluster these name storage
+    every executor can reach, never a machine-local temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -48,9 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: configure a shared folder for checkpoints and stage tables"
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tessera"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
