@@ -43,14 +43,7 @@ def threshold_table(df: DataFrame, score: str, label: str, by: Sequence[str] = (
     )
 
 
-def auc_roc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Exact ROC AUC per group: (by..., n_pos, n_neg, auc_roc).
-
-    auc = (pairs with the positive scored higher + half the tied pairs) / (P * N), which is the
-    trapezoid area under the curve with one point per distinct score. NULL when P or N is 0.
-    """
-    by = list(by)
-    t = threshold_table(df, score, label, by)
+def _auc_roc_from(t: DataFrame, by: list[str]) -> DataFrame:
     return t.groupBy(*by).agg(
         F.first("total_tp").alias("n_pos"),
         F.first("total_fp").alias("n_neg"),
@@ -60,6 +53,25 @@ def auc_roc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> Da
              F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("auc_roc")).alias("auc_roc"))
 
 
+def _auc_pr_from(t: DataFrame, by: list[str]) -> DataFrame:
+    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
+    prev_tp, prev_fp = F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg")
+    prev_precision = F.when(prev_tp + prev_fp == 0, precision).otherwise(prev_tp / (prev_tp + prev_fp))
+    area = (F.col("pos") / F.col("total_tp")) * (precision + prev_precision) / 2.0
+    return t.groupBy(*by).agg(F.sum(area).alias("auc_pr"), F.first("total_tp").alias("_p")).select(
+        *by, F.when(F.col("_p") > 0, F.col("auc_pr")).alias("auc_pr"))
+
+
+def auc_roc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Exact ROC AUC per group: (by..., n_pos, n_neg, auc_roc).
+
+    auc = (pairs with the positive scored higher + half the tied pairs) / (P * N), which is the
+    trapezoid area under the curve with one point per distinct score. NULL when P or N is 0.
+    """
+    by = list(by)
+    return _auc_roc_from(threshold_table(df, score, label, by), by)
+
+
 def auc_pr(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Trapezoid area under the precision-recall curve per group: (by..., auc_pr).
 
@@ -67,13 +79,7 @@ def auc_pr(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> Dat
     the first point's precision. This is not average precision. NULL when there is no positive.
     """
     by = list(by)
-    t = threshold_table(df, score, label, by)
-    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
-    prev_tp, prev_fp = F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg")
-    prev_precision = F.when(prev_tp + prev_fp == 0, precision).otherwise(prev_tp / (prev_tp + prev_fp))
-    area = (F.col("pos") / F.col("total_tp")) * (precision + prev_precision) / 2.0
-    return t.groupBy(*by).agg(F.sum(area).alias("auc_pr"), F.first("total_tp").alias("_p")).select(
-        *by, F.when(F.col("_p") > 0, F.col("auc_pr")).alias("auc_pr"))
+    return _auc_pr_from(threshold_table(df, score, label, by), by)
 
 
 def auc_roc_binned(df: DataFrame, score: str, label: str, by: Sequence[str] = (), num_bins: int = 1000) -> DataFrame:
@@ -224,8 +230,9 @@ def metrics_report(df: DataFrame, score: str, label: str, prediction: str, by: S
     if not by:
         df = df.withColumn("_all", F.lit(0))
     groups = df.select(*keys).distinct()
-    roc = auc_roc(df, score, label, keys).select(*keys, "auc_roc")
-    pr = auc_pr(df, score, label, keys)
+    thresholds = threshold_table(df, score, label, keys)
+    roc = _auc_roc_from(thresholds, keys).select(*keys, "auc_roc")
+    pr = _auc_pr_from(thresholds, keys)
     cls = class_metrics(df, label, prediction, keys).drop("n_rows")
     wide = groups.join(roc, keys, "left").join(pr, keys, "left").join(cls, keys, "left")
     return wide.select(

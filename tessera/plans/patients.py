@@ -189,6 +189,15 @@ def _quarantine(coded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, counts
 
 
+def patient_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per modelled column (25 features and the label), the rows whose value is NULL or NaN.
+
+    A row is quarantined from the feature table when any of these counts includes it.
+    """
+    return _quarantine(encode(patient_records(spark, data_dir)))[1].select(
+        "column_name", F.col("n_rows").cast("bigint"))
+
+
 def patient_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode, quarantine, scale and store the flat model table ``diabetes_scaled``.
 
@@ -485,6 +494,10 @@ FROM (SELECT count(x) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) * pow(cou
 WHERE v.x IS NOT NULL AND s.n >= 2 AND s.h > 0
 GROUP BY g.k, s.lo, s.hi, s.n, s.h""" for c in DISTRIBUTION_COLUMNS])
 
+QUARANTINE_COUNTS_SQL = _union([
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR isnan({_num(c)})) AS n_rows FROM ({_CODED_SQL}) c"
+    for c in MODEL_FEATURES + [LABEL]])
+
 COLUMN_REPORT_SQL = f"""
 SELECT column_name, format('{{:,.2f}}', CAST(count AS DOUBLE)) AS count, format('{{:,.2f}}', mean) AS mean,
        format('{{:,.2f}}', stddev) AS stddev, format('{{:,.2f}}', min) AS min, format('{{:,.2f}}', max) AS max

@@ -26,6 +26,7 @@ SQL_CASES = [
     (P.patient_feature_correlation, P.FEATURE_CORRELATION_SQL, 1e-7),
     (P.patient_histograms, P.HISTOGRAMS_SQL, 1e-12),
     (P.patient_kernel_density, P.KERNEL_DENSITY_SQL, 1e-9),
+    (P.patient_quarantine_counts, P.QUARANTINE_COUNTS_SQL, 1e-12),
 ]
 
 
