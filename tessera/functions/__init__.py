@@ -4,12 +4,14 @@ from tessera.functions.columns import (
     DECIMAL_TEXT_PATTERN,
     class_probability,
     element_or_null,
+    expand_array,
     finite_or_null,
     format_stat,
     null_flag,
     parse_decimal,
     parse_float,
     safe_rate,
+    scalar_columns,
     trim_space,
     vector_as_array,
 )
@@ -18,12 +20,14 @@ __all__ = [
     "DECIMAL_TEXT_PATTERN",
     "class_probability",
     "element_or_null",
+    "expand_array",
     "finite_or_null",
     "format_stat",
     "null_flag",
     "parse_decimal",
     "parse_float",
     "safe_rate",
+    "scalar_columns",
     "trim_space",
     "vector_as_array",
 ]

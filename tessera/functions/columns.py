@@ -6,9 +6,11 @@ code generation and never ships rows to a Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructType, UserDefinedType
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Spark's own casts also accept forms such as '1.5d', 'NaN'
@@ -96,3 +98,20 @@ def safe_rate(numerator: Column | str, denominator: Column | str) -> Column:
     """numerator / denominator as a double, 0.0 when the denominator is 0 or NULL."""
     num, den = _col(numerator), _col(denominator)
     return F.when(F.coalesce(den, F.lit(0)) == 0, F.lit(0.0)).otherwise(num.cast("double") / den)
+
+
+def expand_array(c: Column | str, names: Sequence[str], suffix: str = "") -> list[Column]:
+    """One named column per zero-based element of an array (or ML vector) column.
+
+    Returns the column expressions; select them in one projection rather than adding them one
+    at a time.
+    """
+    col = _col(c)
+    return [col.getItem(i).alias(f"{name}{suffix}") for i, name in enumerate(names)]
+
+
+def scalar_columns(df: DataFrame) -> DataFrame:
+    """Keep only the columns a relational table can store: drop arrays, maps, structs and vectors."""
+    keep = [f.name for f in df.schema.fields
+            if not isinstance(f.dataType, (ArrayType, MapType, StructType, UserDefinedType))]
+    return df.select(*keep)

@@ -47,7 +47,7 @@ def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], suffix: st
     if small:
         table = spark.createDataFrame(head, "column_name string, value string, code double")
     else:
-        table = codes.select("column_name", "value", "code")
+        table = codes.select("column_name", "value", "code").persist()
     out = df
     for c in cols:
         lookup = table.filter(F.col("column_name") == c).select(

@@ -45,13 +45,15 @@ def house_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "house_sales", HOUSE_SALES_SCHEMA)
 
 
-def stage_houses(raw: DataFrame) -> DataFrame:
+def stage_houses(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The eight model columns with floors as float and price as decimal(10,0).
 
     Text that is not a decimal number after trimming white space, or a price that does not
-    fit ten digits after rounding half up, becomes NULL; no row is dropped.
+    fit ten digits after rounding half up, becomes NULL; no row is dropped. ``keep`` names raw
+    columns carried along in front.
     """
     return raw.select(
+        *keep,
         "bedrooms", "bathrooms", "sqft_living", "sqft_lot",
         parse_float("floors", "float").alias("floors"),
         "condition", "yr_built",
@@ -171,6 +173,28 @@ def house_price_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict(model, rows).select(*STAGED_COLUMNS, F.col("prediction").cast("double"))
 
 
+def house_price_residuals_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the least squares price model is biased: residuals per build grade.
+
+    The model is the seven-feature fit over all complete staged rows; each complete row keeps
+    its raw build grade. Output per grade (NULL grade included): n_rows, mean_price,
+    mean_residual (price - prediction) and rmse. mean_residual weighted by n_rows sums to 0.
+    """
+    rows = complete_rows(stage_houses(house_sales(spark, data_dir), keep=("grade",)), STAGED_COLUMNS,
+                         nan_is_missing=False)
+    if _no_rows(rows):
+        return spark.createDataFrame([], "grade int, n_rows bigint, mean_price double, mean_residual double, rmse double")
+    model = fit_linear(rows, HOUSE_FEATURES, HOUSE_LABEL)
+    price = F.col(HOUSE_LABEL).cast("double")
+    residual = price - F.col("prediction")
+    return predict(model, rows).groupBy("grade").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg(price).alias("mean_price"),
+        F.avg(residual).alias("mean_residual"),
+        F.sqrt(F.avg(residual * residual)).alias("rmse"),
+    )
+
+
 def _split_houses(rows: DataFrame, seed: int = 42) -> DataFrame:
     # The key is the staged row itself: identical rows always fall on the same side.
     return hash_split(rows, STAGED_COLUMNS, 0.8, seed, names=("train", "holdout"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.classification import logistic
 from tessera.operators.evaluation import auc_roc
-from tessera.operators.regression import fit_linear, linear_terms, predict, regression_metrics
+from tessera.operators.regression import simple_regression
 from tessera.sources import read_table
 
 HIGH_VALUE_REVENUE = 200000
@@ -64,22 +64,12 @@ def order_revenue_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares fit of revenue on scaled total quantity, with RMSE and R².
 
     coefficient is the slope on the scaled quantity (the unscaled slope times the deviation).
-    With fewer than two rows or a constant quantity, only n_rows and the intercept are given.
+    With one predictor the fit follows exactly from one aggregate of means, variances and the
+    covariance, so the profile is scanned once. With fewer than two rows or a constant quantity
+    only n_rows and the intercept are given.
     """
     rows = order_profile(spark, data_dir).filter(F.col("total_qty").isNotNull() & F.col("revenue").isNotNull())
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("total_qty").alias("s"),
-                     F.avg("revenue").alias("mean")).first()
-    schema = "n_rows bigint, coefficient double, intercept double, rmse double, r2 double"
-    if stats["n"] < 2 or not stats["s"]:
-        return spark.createDataFrame([(stats["n"], None, stats["mean"], None, None)], schema)
-    model = fit_linear(rows, ["total_qty"], "revenue")
-    terms = {r.term: r.coefficient for r in linear_terms(spark, model, ["total_qty"]).collect()}
-    quality = regression_metrics(predict(model, rows), "revenue")
-    return quality.select(
-        F.col("n_rows").cast("bigint"),
-        F.lit(terms["total_qty"]).alias("coefficient"),
-        F.lit(terms["intercept"]).alias("intercept"),
-        "rmse", "r2")
+    return simple_regression(rows, "total_qty", "revenue")
 
 
 def order_high_value_auc(spark: SparkSession, data_dir: str) -> DataFrame:

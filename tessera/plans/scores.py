@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import element_or_null
+from tessera.functions import element_or_null, scalar_columns
 from tessera.operators.evaluation import (
     auc_pr,
     auc_roc,
@@ -42,15 +42,6 @@ def with_probability(scores: DataFrame) -> DataFrame:
     return scores.withColumn(SCORE, element_or_null("probability", 1))
 
 
-def scalar_columns(df: DataFrame) -> DataFrame:
-    """Keep only columns a relational table can store: drop arrays, maps, structs and vectors."""
-    from pyspark.sql.types import ArrayType, MapType, StructType, UserDefinedType
-
-    keep = [f.name for f in df.schema.fields
-            if not isinstance(f.dataType, (ArrayType, MapType, StructType, UserDefinedType))]
-    return df.select(*keep)
-
-
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_probability(patient_scores(spark, data_dir))
 
@@ -147,6 +138,26 @@ def scored_top_probabilities(spark: SparkSession, data_dir: str, k: int = 20) ->
     )
 
 
+def scored_calibration_bins(spark: SparkSession, data_dir: str, num_bins: int = 10) -> DataFrame:
+    """Calibration of each model's class-1 probabilities: per equal-width probability bin, the
+    number of rows, their mean predicted probability and the observed share of label 1.
+
+    Rows need label 0 or 1 and a probability; probabilities are clipped to [0, 1] for binning
+    and bin k covers [k / num_bins, (k + 1) / num_bins), the last bin closed. Only bins that
+    hold rows are reported. A well-calibrated model has mean_probability close to
+    observed_rate in every bin.
+    """
+    scored = _scored(spark, data_dir).filter(F.col(LABEL).isin(0, 1) & F.col(SCORE).isNotNull())
+    clipped = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col(SCORE)))
+    bin_no = F.least(F.lit(num_bins - 1), F.floor(clipped * num_bins).cast("int"))
+    return (
+        scored.groupBy("model", bin_no.alias("bin"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(SCORE).alias("mean_probability"),
+             F.avg(F.col(LABEL).cast("double")).alias("observed_rate"))
+        .select("model", F.col("bin").cast("int"), "n_rows", "mean_probability", "observed_rate")
+    )
+
+
 def patient_prediction_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each model's rows as scalar columns with the class-1 probability, one table per
     model (``modelo1`` logistic, ``modelo2`` forest), then read both tables back."""
@@ -269,3 +280,10 @@ UNION ALL SELECT model, 'weighted_f1', weighted_f1 FROM wf
 PREDICTION_EXPORT_SQL = _SCORED_SQL.replace(
     "FROM patient_scores", "FROM patient_scores WHERE model IN ('logistic_regression', 'random_forest')")
 
+
+CALIBRATION_BINS_SQL = f"""
+SELECT model, CAST(least(9, floor(least(1.0, greatest(0.0, probability_1)) * 10)) AS INTEGER) AS bin,
+       count(*) AS n_rows, avg(probability_1) AS mean_probability, avg(CAST(diagnosed_diabetes AS DOUBLE)) AS observed_rate
+FROM ({_SCORED_SQL}) x WHERE diagnosed_diabetes IN (0, 1) AND probability_1 IS NOT NULL
+GROUP BY ALL
+"""

@@ -63,6 +63,8 @@ def patient_records_stream_stage(spark: SparkSession, data_dir: str) -> DataFram
     table and return the table once every file present has been processed."""
     source = f"{data_dir.rstrip('/')}/patient_records*.parquet"
     root = _stream_root(spark, source)
-    query = ingest_files(spark, source, PATIENT_RECORDS_SCHEMA, f"{root}/table", f"{root}/checkpoint")
+    # Bounded batches: a backlog of many files is committed in several steps, not one.
+    query = ingest_files(spark, source, PATIENT_RECORDS_SCHEMA, f"{root}/table", f"{root}/checkpoint",
+                         max_files_per_trigger=1000)
     query.awaitTermination()
     return spark.read.schema(PATIENT_RECORDS_SCHEMA).parquet(f"{root}/table")

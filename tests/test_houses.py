@@ -89,3 +89,33 @@ def test_cv_fold_matches_direct_fit(spark, sf_medium):
     assert fold1.n_test == direct.n_rows
     assert fold1.rmse == pytest.approx(direct.rmse, rel=1e-6)
     assert fold1.r2 == pytest.approx(direct.r2, rel=1e-6)
+
+
+def test_residuals_by_grade_balance(spark, sf_medium):
+    rows = houses.house_price_residuals_by_grade(spark, sf_medium).collect()
+    n = sum(r.n_rows for r in rows)
+    assert n == houses.complete_houses(spark, sf_medium).count()
+    weighted = sum(r.n_rows * r.mean_residual for r in rows) / n
+    assert abs(weighted) < 1e-6 * max(abs(r.mean_price) for r in rows)
+    assert all(r.rmse >= abs(r.mean_residual) - 1e-6 for r in rows)
+
+
+def test_regression_job_reports_the_fit(spark, sf_small):
+    report = {r.term: r.value for r in houses.house_price_regression_job(spark, sf_small).collect()}
+    terms = {r.term: r.coefficient for r in houses.house_price_linear_fit(spark, sf_small).collect()}
+    quality = houses.house_price_fit_quality(spark, sf_small).first()
+    for term, value in terms.items():
+        assert report[term] == pytest.approx(value, rel=1e-9, abs=1e-9)
+    assert report["n_rows"] == quality.n_rows
+    assert report["rmse"] == pytest.approx(quality.rmse, rel=1e-9)
+    assert report["r2"] == pytest.approx(quality.r2, rel=1e-9)
+
+
+def test_regressor_comparison_includes_baseline(spark, sf_small):
+    rows = houses.house_price_regressor_comparison(spark, sf_small).collect()
+    baseline = {r.split_name: r for r in rows if r.regressor == "least_squares"}
+    holdout = {r.split_name: r for r in houses.house_price_holdout_evaluation(spark, sf_small).collect()}
+    assert baseline["holdout"].rmse == pytest.approx(holdout["holdout"].rmse, rel=1e-6)
+    assert baseline["train"].n_rows == holdout["train"].n_rows
+    assert all(r.rmse >= 0 and r.r2 <= 1 for r in rows)
+    assert len({r.regressor for r in rows}) >= 5

@@ -142,3 +142,19 @@ def test_least_squares_small(spark):
     quality = regression_metrics(predict(model, df), "y").first()
     assert quality.rmse == pytest.approx(0.692820, abs=1e-6)
     assert quality.r2 == pytest.approx(0.6, abs=1e-9)
+
+
+def test_vector_expand_and_scalar_columns(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    from tessera.functions import class_probability, expand_array, scalar_columns, vector_as_array
+
+    df = spark.createDataFrame([(0.0, 0.0, 0.0, 0.0, 1.0)], "a double, b double, c double, d double, e double")
+    vec = VectorAssembler(inputCols=list("abcde"), outputCol="v").transform(df)
+    arr = vec.select(vector_as_array("v").alias("arr"))
+    assert arr.first().arr == [0.0, 0.0, 0.0, 0.0, 1.0]
+    wide = arr.select(*expand_array("arr", list("abcde"), "_scaled"))
+    assert wide.columns == [f"{c}_scaled" for c in "abcde"] and wide.first().e_scaled == 1.0
+    probs = vec.select(class_probability("v", vec.schema["v"].dataType, 4).alias("p"))
+    assert probs.first().p == 1.0
+    assert scalar_columns(vec).columns == list("abcde")

@@ -130,3 +130,22 @@ def test_forest_laws(spark, sf_small):
     assert (points[-1].tpr, points[-1].fpr) == (1.0, 1.0)
     keys = [(-r.probability_1, r.record_id) for r in points]
     assert keys == sorted(keys)
+
+
+def test_profiling_job_stores_each_report(spark, sf_small):
+    summary = {r.report: r for r in P.patient_profiling_job(spark, sf_small).collect()}
+    assert summary["null_counts"].n_rows == 26
+    assert summary["column_report"].n_rows == 25
+    assert summary["duplicate_groups"].n_rows == P.patient_duplicate_groups(spark, sf_small).count()
+    assert summary["kernel_density"].n_rows == P.patient_kernel_density(spark, sf_small).count()
+
+
+def test_classification_job_laws(spark, sf_small):
+    rows = P.patient_classification_job(spark, sf_small).collect()
+    metrics = {(r.model, r.metric): r.value for r in rows}
+    assert len(rows) == 12
+    for model in ("logistic_regression", "random_forest"):
+        assert all(0 <= metrics[(model, m)] <= 1 for m in
+                   ("auc_roc", "auc_pr", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1"))
+        assert metrics[(model, "weighted_recall")] == pytest.approx(metrics[(model, "accuracy")], abs=1e-12)
+        assert metrics[(model, "auc_roc")] > 0.6

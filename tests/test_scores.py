@@ -25,6 +25,7 @@ SQL_CASES = [
     (scores.scored_weighted_f1, scores.WEIGHTED_F1_SQL),
     (scores.scored_metrics_report, scores.METRICS_REPORT_SQL),
     (scores.patient_prediction_export_job, scores.PREDICTION_EXPORT_SQL),
+    (scores.scored_calibration_bins, scores.CALIBRATION_BINS_SQL),
 ]
 
 
