@@ -8,22 +8,15 @@ table ``houses``. Models are fitted on complete staged rows (all eight values pr
 
 from __future__ import annotations
 
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import parse_decimal, parse_float
-from tessera.operators.features import hash_folds, hash_split
-from tessera.operators.profile import (
-    complete_rows,
-    correlation_matrix,
-    describe,
-    duplicate_groups,
-    null_counts,
-)
-from tessera.operators.features import scale_columns, scale_factor_table, scale_factors
+from tessera.operators.features import hash_folds, hash_split, scale_columns, scale_factor_table, scale_factors
+from tessera.operators.profile import complete_rows, correlation_matrix, describe, duplicate_groups, null_counts
 from tessera.operators.regression import (
     cross_validate_linear,
     fit_linear,
