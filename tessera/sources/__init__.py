@@ -2,13 +2,14 @@
 
 from tessera.sources.schemas import HOUSE_SALES_SCHEMA, PATIENT_RECORDS_SCHEMA, PATIENT_SCORES_SCHEMA
 from tessera.sources.scans import csv_scan, jdbc_scan, jdbc_write, read_table
-from tessera.sources.stage import read_stage_table, replace_table, stage_location
+from tessera.sources.stage import current_version, read_stage_table, replace_table, stage_location
 
 __all__ = [
     "HOUSE_SALES_SCHEMA",
     "PATIENT_RECORDS_SCHEMA",
     "PATIENT_SCORES_SCHEMA",
     "csv_scan",
+    "current_version",
     "jdbc_scan",
     "jdbc_write",
     "read_table",

@@ -20,6 +20,7 @@ from tessera.sources import csv_scan
 def test_csv_binds_by_position_and_nulls_bad_fields(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(folder, "in.csv")
+    # Made-up CSV for the test, deliberately malformed: a text field, a short and a long line.
     with open(path, "w") as fh:
         fh.write("b,a\n1,2\nx,3\n4\n5,6,7\n1.0,8\n")
     schema = StructType([StructField("a", IntegerType()), StructField("b", IntegerType())])
@@ -28,6 +29,7 @@ def test_csv_binds_by_position_and_nulls_bad_fields(spark):
 
 
 def test_guarded_number_parsing(spark):
+    # Made-up price texts for the test, several deliberately malformed.
     texts = ["1.225e+006", "2.5", "x", "12345678901", " 538000 ", "538000.4", "N/A", "$538,000", "538.0K", "",
              "two", "1.5d", "NaN", "Infinity", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -158,3 +160,17 @@ def test_vector_expand_and_scalar_columns(spark):
     probs = vec.select(class_probability("v", vec.schema["v"].dataType, 4).alias("p"))
     assert probs.first().p == 1.0
     assert scalar_columns(vec).columns == list("abcde")
+
+
+def test_stage_table_replaces_and_keeps_committed_version(spark):
+    from tessera.sources import read_stage_table, replace_table
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = replace_table(spark.range(5), "t", root)
+    assert first.count() == 5
+    second = replace_table(spark.range(3), "t", root)
+    assert second.count() == 3
+    assert read_stage_table(spark, "t", root).count() == 3
+    # A write that never committed (no _SUCCESS marker) is ignored by readers.
+    os.makedirs(os.path.join(root, "t", "version=99999999999999999999-unfinished"))
+    assert read_stage_table(spark, "t", root).count() == 3
