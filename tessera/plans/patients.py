@@ -9,7 +9,6 @@ feature by its sample deviation over complete rows, without centring. One seeded
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +45,7 @@ from tessera.operators.profile import (
     null_counts,
     value_counts,
 )
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources import PATIENT_RECORDS_SCHEMA, read_table, replace_table
 
 LABEL = "diagnosed_diabetes"
@@ -222,10 +222,17 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepare(table: DataFrame) -> DataFrame:
+    """Split, fold and assemble the scaled rows, then checkpoint them in the shared folder.
+
+    Tuning reads these rows once per fold and setting; the checkpoint cuts the lineage (scan,
+    code join, scaling, repartition) so it is neither recomputed nor lost with an executor.
+    """
+    ensure_checkpoint_dir(table.sparkSession)
     split = hash_split(table, ["record_id"], 0.8, SEED)
     folded = hash_folds(split, ["record_id"], NUM_FOLDS, SEED)
     assembled = VectorAssembler(inputCols=SCALED_FEATURES, outputCol="features").transform(folded)
-    return spread(assembled.select("record_id", LABEL, "split_name", "fold", "features"), "record_id")
+    rows = spread(assembled.select("record_id", LABEL, "split_name", "fold", "features"), "record_id")
+    return rows.checkpoint(eager=True)
 
 
 def patient_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +351,7 @@ def patient_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     (``logistic_training_roc``). Returns six validation metrics per model.
     """
     table = patient_feature_table_job(spark, data_dir)
-    rows = _prepare(table).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _prepare(table)
     tuned = {"logistic_regression": _Tuned(rows, "logistic"), "random_forest": _Tuned(rows, "forest")}
     cv_rows = [(name, i, str(v), auc) for name, t in tuned.items() for i, v, auc in t.settings()]
     replace_table(spark.createDataFrame(cv_rows, "model string, setting int, params string, mean_auc double"),
@@ -356,7 +363,6 @@ def patient_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = replace_table(preds, "validation_predictions")
     roc = roc_binned_curve(tuned["logistic_regression"].training_scores(), "probability_1", LABEL, (), 100)
     replace_table(roc, "logistic_training_roc")
-    rows.unpersist()
     return metrics_report(stored, "probability_1", LABEL, "prediction", ["model"])
 
 
