@@ -292,8 +292,8 @@ class _Tuned:
 
 
 def _tuned(spark: SparkSession, data_dir: str, family: str) -> _Tuned:
-    # Each fold's training and validation rows are cached by the cross-validator while the
-    # settings are fitted, so the input itself is not pinned in memory here.
+    # The prepared rows are checkpointed; the cross-validator caches each fold's training and
+    # validation rows only while that fold's settings are fitted.
     return _Tuned(model_rows(spark, data_dir), family)
 
 
