@@ -138,8 +138,11 @@ def column_report(summary: DataFrame, digits: int = 2) -> DataFrame:
     )
 
 
-def _bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple]:
-    """(n, stddev, lo, hi) of the finite values of each column, from one aggregate row."""
+def column_bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple]:
+    """(n, stddev, lo, hi) of the finite values of each column, from one aggregate row.
+
+    Histogram, density and overlay accept this result so one pass serves all three.
+    """
     aggs = []
     for i, c in enumerate(cols):
         x = finite_or_null(c)
@@ -149,7 +152,7 @@ def _bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple]:
     return {c: (row[f"_n{i}"], row[f"_s{i}"], row[f"_lo{i}"], row[f"_hi{i}"]) for i, c in enumerate(cols)}
 
 
-def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
+def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20, bounds: dict | None = None) -> DataFrame:
     """Equal-width histogram of each column: (column_name, bin, bin_lo, bin_hi, n_rows).
 
     Two distributed passes for all columns: bounds, then one grouped count of bin numbers.
@@ -159,7 +162,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
     """
     cols = list(cols)
     spark = df.sparkSession
-    bounds = _bounds(df, cols)
+    bounds = bounds or column_bounds(df, cols)
     bin_exprs, grid = [], []
     for c in cols:
         n, _, lo, hi = bounds[c]
@@ -245,14 +248,14 @@ def _density_at(df: DataFrame, params: list[tuple[str, int, float, list[float]]]
     )
 
 
-def kernel_density(df: DataFrame, cols: Sequence[str], points: int = 200) -> DataFrame:
+def kernel_density(df: DataFrame, cols: Sequence[str], points: int = 200, bounds: dict | None = None) -> DataFrame:
     """Gaussian kernel density of each column at ``points`` evenly spaced points from min to max.
 
     Bandwidth by Scott's rule over the finite values. Output (column_name, point, x, density);
     columns with fewer than two values or zero deviation give no rows.
     """
     cols = list(cols)
-    bounds = _bounds(df, cols)
+    bounds = bounds or column_bounds(df, cols)
     params = []
     for c in cols:
         n, s, lo, hi = bounds[c]
@@ -265,14 +268,15 @@ def kernel_density(df: DataFrame, cols: Sequence[str], points: int = 200) -> Dat
     return _density_at(df, params).select("column_name", "point", "x", "density")
 
 
-def histogram_density_overlay(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
+def histogram_density_overlay(df: DataFrame, cols: Sequence[str], bins: int = 20,
+                              bounds: dict | None = None) -> DataFrame:
     """Observed histogram counts next to the counts a Gaussian kernel density expects per bin.
 
     expected_rows = density(bin centre) * n * bin width; columns with fewer than two values or
     zero deviation give no rows.
     """
     cols = list(cols)
-    bounds = _bounds(df, cols)
+    bounds = bounds or column_bounds(df, cols)
     params = []
     for c in cols:
         n, s, lo, hi = bounds[c]
@@ -287,7 +291,7 @@ def histogram_density_overlay(df: DataFrame, cols: Sequence[str], bins: int = 20
     widths = {c: (bounds[c][3] - bounds[c][2]) / bins for c in used}
     dens = _density_at(df, params)
     width_col = F.create_map(*[x for c in used for x in (F.lit(c), F.lit(widths[c]))])
-    hist = histogram(df, used, bins).select("column_name", "bin", "n_rows")
+    hist = histogram(df, used, bins, {c: bounds[c] for c in used}).select("column_name", "bin", "n_rows")
     expected = dens.select(
         "column_name",
         (F.col("point") + 1).alias("bin"),

@@ -33,6 +33,7 @@ from tessera.operators.features import (
     scale_factors,
 )
 from tessera.operators.profile import (
+    column_bounds,
     column_report,
     complete_rows,
     correlation_matrix,
@@ -375,13 +376,14 @@ def patient_profiling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     report.
     """
     raw = patient_records(spark, data_dir)
+    bounds = column_bounds(raw, DISTRIBUTION_COLUMNS)
     reports = {
         "null_counts": null_counts(raw, MODELLED_COLUMNS),
         "duplicate_groups": duplicate_groups(raw, MODELLED_COLUMNS),
         "duplicate_group_count": duplicate_summary(raw, MODELLED_COLUMNS),
         "value_counts": value_counts(raw, VALUE_COUNT_COLUMNS),
-        "histogram_density_overlay": histogram_density_overlay(raw, DISTRIBUTION_COLUMNS, 20),
-        "kernel_density": kernel_density(raw, DISTRIBUTION_COLUMNS, 200),
+        "histogram_density_overlay": histogram_density_overlay(raw, DISTRIBUTION_COLUMNS, 20, bounds),
+        "kernel_density": kernel_density(raw, DISTRIBUTION_COLUMNS, 200, bounds),
         "column_report": column_report(describe(encode(raw), MODEL_FEATURES, skip_nan=True)),
     }
     summary = []
