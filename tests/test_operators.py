@@ -174,3 +174,10 @@ def test_stage_table_replaces_and_keeps_committed_version(spark):
     # A write that never committed (no _SUCCESS marker) is ignored by readers.
     os.makedirs(os.path.join(root, "t", "version=99999999999999999999-unfinished"))
     assert read_stage_table(spark, "t", root).count() == 3
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    from tessera.sources import jdbc_scan
+
+    with pytest.raises(ValueError):
+        jdbc_scan(spark, "jdbc:none://localhost/db", "t", partition_column="id", num_partitions=4)
