@@ -56,7 +56,8 @@ def running_sums(
     inside = Window.partitionBy(*parts, "_bucket").orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    # The offsets table has one row per bucket and group: bounded by the bucket count.
+    # The offsets table has at most buckets + groups - 1 rows, so broadcasting it (and, without
+    # groups, ordering it in one task) costs nothing that grows with the data.
     joined = ranged.join(F.broadcast(offsets), [*parts, "_bucket"])
     return joined.select(
         *df.columns,
