@@ -149,3 +149,12 @@ def test_classification_job_laws(spark, sf_small):
                    ("auc_roc", "auc_pr", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1"))
         assert metrics[(model, "weighted_recall")] == pytest.approx(metrics[(model, "accuracy")], abs=1e-12)
         assert metrics[(model, "auc_roc")] > 0.6
+    from tessera.sources import read_stage_table
+
+    stored = read_stage_table(spark, "validation_predictions")
+    ids = {m: sorted(r.record_id for r in stored.filter(F.col("model") == m).collect())
+           for m in ("logistic_regression", "random_forest")}
+    assert ids["logistic_regression"] == ids["random_forest"] and ids["random_forest"]
+    split = [r.record_id for r in P.patient_holdout_split(spark, sf_small).collect()
+             if r.split_name == "validation"]
+    assert sorted(split) == ids["random_forest"]
