@@ -506,6 +506,20 @@ QUARANTINE_COUNTS_SQL = _union([
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR isnan({_num(c)})) AS n_rows FROM ({_CODED_SQL}) c"
     for c in MODEL_FEATURES + [LABEL]])
 
+def _hash_sql(salt: str, key: str) -> str:
+    return f"CAST(concat('0x', substr(md5('{salt}:' || CAST({key} AS VARCHAR)), 1, 8)) AS BIGINT)"
+
+
+HOLDOUT_SPLIT_SQL = (
+    f"SELECT record_id, CASE WHEN {_hash_sql('split:42', 'record_id')} < {int(0.8 * 2**32)} "
+    f"THEN 'train' ELSE 'validation' END AS split_name FROM {_COMPLETE_SQL} t"
+)
+
+CV_FOLDS_SQL = (
+    f"SELECT record_id, CAST({_hash_sql('fold:42', 'record_id')} % 5 AS INTEGER) AS fold "
+    f"FROM ({HOLDOUT_SPLIT_SQL}) s WHERE split_name = 'train'"
+)
+
 COLUMN_REPORT_SQL = f"""
 SELECT column_name, format('{{:,.2f}}', CAST(count AS DOUBLE)) AS count, format('{{:,.2f}}', mean) AS mean,
        format('{{:,.2f}}', stddev) AS stddev, format('{{:,.2f}}', min) AS min, format('{{:,.2f}}', max) AS max

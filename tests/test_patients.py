@@ -27,6 +27,8 @@ SQL_CASES = [
     (P.patient_histograms, P.HISTOGRAMS_SQL, 1e-12),
     (P.patient_kernel_density, P.KERNEL_DENSITY_SQL, 1e-9),
     (P.patient_quarantine_counts, P.QUARANTINE_COUNTS_SQL, 1e-12),
+    (P.patient_holdout_split, P.HOLDOUT_SPLIT_SQL, 1e-12),
+    (P.patient_cv_folds, P.CV_FOLDS_SQL, 1e-12),
 ]
 
 
