@@ -506,6 +506,27 @@ QUARANTINE_COUNTS_SQL = _union([
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL OR isnan({_num(c)})) AS n_rows FROM ({_CODED_SQL}) c"
     for c in MODEL_FEATURES + [LABEL]])
 
+def _overlay_sql(c: str) -> str:
+    return f"""SELECT * FROM (
+WITH v AS (SELECT {_finite(c)} AS x FROM patient_records),
+s AS (SELECT count(x) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) AS sd, (max(x) - min(x)) / 20 AS w,
+             stddev_samp(x) * pow(count(x), -0.2) AS h FROM v),
+g AS (SELECT t.bin, s.lo + (t.bin - 0.5) * s.w AS gx FROM s, generate_series(1, 20) t(bin)),
+d AS (SELECT g.bin, g.gx, sum(exp(-0.5 * pow((g.gx - v.x) / s.h, 2))) / (s.n * s.h * sqrt(2 * pi())) AS dens
+      FROM g, v, s WHERE v.x IS NOT NULL GROUP BY g.bin, g.gx, s.n, s.h),
+c AS (SELECT least(20, 1 + floor(20 * (v.x - s.lo) / (s.hi - s.lo))) AS bin, count(*) AS n_rows
+      FROM v, s WHERE v.x IS NOT NULL GROUP BY 1)
+SELECT '{c}' AS column_name, CAST(d.bin AS INTEGER) AS bin, d.gx AS x, coalesce(c.n_rows, 0) AS n_rows,
+       d.dens * s.n * s.w AS expected_rows
+FROM d CROSS JOIN s LEFT JOIN c ON c.bin = d.bin
+WHERE s.n >= 2 AND s.sd > 0)"""
+
+
+HISTOGRAM_DENSITY_OVERLAY_SQL = _union([_overlay_sql(c) for c in DISTRIBUTION_COLUMNS])
+
+STREAM_STAGE_SQL = "SELECT * FROM patient_records"
+
+
 def _hash_sql(salt: str, key: str) -> str:
     return f"CAST(concat('0x', substr(md5('{salt}:' || CAST({key} AS VARCHAR)), 1, 8)) AS BIGINT)"
 

@@ -29,6 +29,7 @@ SQL_CASES = [
     (P.patient_quarantine_counts, P.QUARANTINE_COUNTS_SQL, 1e-12),
     (P.patient_holdout_split, P.HOLDOUT_SPLIT_SQL, 1e-12),
     (P.patient_cv_folds, P.CV_FOLDS_SQL, 1e-12),
+    (P.patient_histogram_density_overlay, P.HISTOGRAM_DENSITY_OVERLAY_SQL, 1e-9),
 ]
 
 

@@ -40,3 +40,14 @@ def test_stop_and_restart_neither_loses_nor_duplicates(spark, data_root):
     expected = spark.read.schema(PATIENT_RECORDS_SCHEMA).parquet(f"{incoming}/*/*.parquet")
     assert got.count() == expected.count() == rows.count()
     assert _multiset(got) == _multiset(expected)
+
+
+def test_stage_query_equals_its_input(spark, data_root):
+    from tessera.plans.patients import STREAM_STAGE_SQL
+    from tessera.streaming import patient_records_stream_stage
+    from tests.compare import assert_same_rows, duckdb_rows
+
+    data_dir = os.path.join(data_root, "odd")
+    for _ in range(2):  # a rerun finds no new file and adds nothing
+        got = patient_records_stream_stage(spark, data_dir).collect()
+    assert_same_rows(got, duckdb_rows(data_dir, STREAM_STAGE_SQL))
