@@ -47,8 +47,8 @@ def _auc_roc_from(t: DataFrame, by: list[str]) -> DataFrame:
     return t.groupBy(*by).agg(
         F.first("total_tp").alias("n_pos"),
         F.first("total_fp").alias("n_neg"),
-        (F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0))
-         / (F.first("total_tp") * F.first("total_fp"))).alias("auc_roc"),
+        F.try_divide(F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)),
+                     F.first("total_tp") * F.first("total_fp")).alias("auc_roc"),
     ).select(*by, "n_pos", "n_neg",
              F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("auc_roc")).alias("auc_roc"))
 
@@ -57,7 +57,7 @@ def _auc_pr_from(t: DataFrame, by: list[str]) -> DataFrame:
     precision = F.col("tp") / (F.col("tp") + F.col("fp"))
     prev_tp, prev_fp = F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg")
     prev_precision = F.when(prev_tp + prev_fp == 0, precision).otherwise(prev_tp / (prev_tp + prev_fp))
-    area = (F.col("pos") / F.col("total_tp")) * (precision + prev_precision) / 2.0
+    area = F.try_divide(F.col("pos"), F.col("total_tp")) * (precision + prev_precision) / 2.0
     return t.groupBy(*by).agg(F.sum(area).alias("auc_pr"), F.first("total_tp").alias("_p")).select(
         *by, F.when(F.col("_p") > 0, F.col("auc_pr")).alias("auc_pr"))
 
@@ -96,7 +96,8 @@ def auc_roc_binned(df: DataFrame, score: str, label: str, by: Sequence[str] = ()
         F.max("tp").alias("tp"), F.max("fp").alias("fp"),
         F.first("total_tp").alias("P"), F.first("total_fp").alias("N"))
     order = Window.partitionBy(*by).orderBy("chunk")
-    fpr, tpr = F.col("fp") / F.col("N"), F.col("tp") / F.col("P")
+    # A class absent from a group gives NULL rates here (and a NULL AUC below), not an error.
+    fpr, tpr = F.try_divide(F.col("fp"), F.col("N")), F.try_divide(F.col("tp"), F.col("P"))
     seg = points.select(
         *by, "P", "N",
         ((fpr - F.coalesce(F.lag(fpr).over(order), F.lit(0.0)))

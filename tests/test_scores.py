@@ -105,3 +105,19 @@ def test_auc_matches_mllib_evaluator(spark, sf_medium):
         approx = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label", numBins=1000)
         assert binned[model] == pytest.approx(approx.evaluate(part), abs=1e-3)
         assert abs(binned[model] - ours[model]) <= 0.005
+
+
+def test_single_class_groups_give_null_not_errors(spark):
+    # Session runs with ANSI mode on, where a division by zero would fail the job.
+    df = spark.createDataFrame(
+        [("pos_only", 0.5, 1, 1.0), ("pos_only", 0.7, 1, 1.0), ("neg_only", 0.2, 0, 0.0), ("neg_only", 0.9, 0, 1.0)],
+        "model string, score double, label int, prediction double")
+    binned = {r.model: r.auc_roc for r in ev.auc_roc_binned(df, "score", "label", ["model"]).collect()}
+    exact = {r.model: r.auc_roc for r in ev.auc_roc(df, "score", "label", ["model"]).collect()}
+    pr = {r.model: r.auc_pr for r in ev.auc_pr(df, "score", "label", ["model"]).collect()}
+    assert binned == {"pos_only": None, "neg_only": None} and exact == binned
+    assert pr["neg_only"] is None and pr["pos_only"] == pytest.approx(1.0)
+    report = {(r.model, r.metric): r.value for r in ev.metrics_report(df, "score", "label", "prediction", ["model"]).collect()}
+    assert report[("neg_only", "auc_roc")] is None and report[("neg_only", "accuracy")] == pytest.approx(0.5)
+    curve = ev.roc_binned_curve(df, "score", "label", ["model"]).collect()
+    assert all(0.0 <= r.fpr <= 1.0 and 0.0 <= r.tpr <= 1.0 for r in curve)
