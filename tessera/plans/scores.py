@@ -216,6 +216,19 @@ FROM (SELECT DISTINCT model FROM patient_scores) m LEFT JOIN (
   GROUP BY model) a USING (model)
 """
 
+AUC_ROC_BINNED_SQL = _THRESHOLDS_SQL + """,
+c AS (SELECT model, CASE WHEN floor(m / 1000) < 2 THEN k ELSE floor((k - 1) / floor(m / 1000)) END AS chunk,
+             max(tp) AS tp, max(fp) AS fp, any_value(P) AS P, any_value(N) AS N
+      FROM t GROUP BY ALL),
+r AS (SELECT model, chunk, P, N, CASE WHEN N > 0 THEN fp / N END AS fpr, CASE WHEN P > 0 THEN tp / P END AS tpr FROM c),
+seg AS (SELECT model, P, N, (fpr - coalesce(lag(fpr) OVER w, 0)) * (tpr + coalesce(lag(tpr) OVER w, 0)) / 2 AS area
+        FROM r WINDOW w AS (PARTITION BY model ORDER BY chunk))
+SELECT m.model, a.auc_roc
+FROM (SELECT DISTINCT model FROM patient_scores) m LEFT JOIN (
+  SELECT model, CASE WHEN any_value(P) > 0 AND any_value(N) > 0 THEN sum(area) END AS auc_roc
+  FROM seg GROUP BY model) a USING (model)
+"""
+
 ROC_THRESHOLDS_SQL = _THRESHOLDS_SQL + """
 SELECT model, 0 AS point, NULL::DOUBLE AS threshold, 0.0 AS fpr, 0.0 AS tpr FROM t GROUP BY model
 UNION ALL

@@ -26,6 +26,7 @@ SQL_CASES = [
     (scores.scored_metrics_report, scores.METRICS_REPORT_SQL),
     (scores.patient_prediction_export_job, scores.PREDICTION_EXPORT_SQL),
     (scores.scored_calibration_bins, scores.CALIBRATION_BINS_SQL),
+    (scores.scored_auc_roc_binned, scores.AUC_ROC_BINNED_SQL),
 ]
 
 
