@@ -75,7 +75,7 @@ def test_cv_and_holdout_laws(spark, sf_medium):
     assert again["holdout"].rmse == pytest.approx(holdout["holdout"].rmse, rel=1e-12)
 
 
-def test_cv_fold_matches_direct_fit(spark, sf_medium):
+def test_cv_folds_match_direct_fits(spark, sf_medium):
     """Pooled fold moments give the same held-out error as fitting the other folds directly."""
     from pyspark.sql import functions as F
 
@@ -83,12 +83,14 @@ def test_cv_fold_matches_direct_fit(spark, sf_medium):
     from tessera.operators.regression import fit_linear, predict, regression_metrics
 
     rows = hash_folds(houses.complete_houses(spark, sf_medium), houses.STAGED_COLUMNS, 5, 42)
-    model = fit_linear(rows.filter(F.col("fold") != 0), houses.HOUSE_FEATURES, "price")
-    direct = regression_metrics(predict(model, rows.filter(F.col("fold") == 0)), "price").first()
-    fold1 = [r for r in houses.house_price_cv_evaluation(spark, sf_medium).collect() if r.fold == 1][0]
-    assert fold1.n_test == direct.n_rows
-    assert fold1.rmse == pytest.approx(direct.rmse, rel=1e-6)
-    assert fold1.r2 == pytest.approx(direct.r2, rel=1e-6)
+    by_fold = {r.fold: r for r in houses.house_price_cv_evaluation(spark, sf_medium).collect()}
+    for fold in range(5):
+        model = fit_linear(rows.filter(F.col("fold") != fold), houses.HOUSE_FEATURES, "price")
+        direct = regression_metrics(predict(model, rows.filter(F.col("fold") == fold)), "price").first()
+        got = by_fold[fold + 1]
+        assert got.n_test == direct.n_rows
+        assert got.rmse == pytest.approx(direct.rmse, rel=1e-6)
+        assert got.r2 == pytest.approx(direct.r2, rel=1e-6)
 
 
 def test_residuals_by_grade_balance(spark, sf_medium):
