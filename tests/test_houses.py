@@ -121,3 +121,21 @@ def test_regressor_comparison_includes_baseline(spark, sf_small):
     assert baseline["train"].n_rows == holdout["train"].n_rows
     assert all(r.rmse >= 0 and r.r2 <= 1 for r in rows)
     assert len({r.regressor for r in rows}) >= 5
+
+
+def test_holdout_train_figures_are_exact_least_squares(spark, sf_medium):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    split = houses._split_houses(houses.complete_houses(spark, sf_medium))
+    train = split.filter(F.col("split_name") == "train").collect()
+    x = np.array([[float(getattr(r, f)) for f in houses.HOUSE_FEATURES] for r in train])
+    y = np.array([float(r.price) for r in train])
+    design = np.column_stack([x, np.ones(len(y))])
+    beta = np.linalg.lstsq(design, y, rcond=None)[0]
+    sse = float(((y - design @ beta) ** 2).sum())
+    sst = float(((y - y.mean()) ** 2).sum())
+    got = {r.split_name: r for r in houses.house_price_holdout_evaluation(spark, sf_medium).collect()}["train"]
+    assert got.n_rows == len(y)
+    assert got.rmse == pytest.approx((sse / len(y)) ** 0.5, rel=1e-6)
+    assert got.r2 == pytest.approx(1 - sse / sst, rel=1e-6)
