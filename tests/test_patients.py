@@ -161,3 +161,13 @@ def test_classification_job_laws(spark, sf_small):
     split = [r.record_id for r in P.patient_holdout_split(spark, sf_small).collect()
              if r.split_name == "validation"]
     assert sorted(split) == ids["random_forest"]
+
+
+def test_feature_table_and_quarantine_partition_the_rows(spark, sf_small):
+    from tessera.sources import read_stage_table
+
+    kept = P.patient_feature_table_job(spark, sf_small).count()
+    quarantined = read_stage_table(spark, "diabetes_quarantine").count()
+    assert kept + quarantined == P.patient_records(spark, sf_small).count()
+    counts = {r.column_name: r.n_rows for r in read_stage_table(spark, "diabetes_quarantine_counts").collect()}
+    assert max(counts.values()) <= quarantined <= sum(counts.values())
