@@ -9,7 +9,9 @@ needs padding. Training reads batches of equal length by the ``length`` column.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,8 @@ from tessera.llm.frames import table
 MAX_TOKENS = 2048
 END_ID = 1
 #: Chunks of text whose ids a task remembers, about 150 bytes each.
-REMEMBERED = 500_000
+REMEMBERED = 600_000
+WORD_OR_SIGNS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 class ChunkEncoder:
@@ -33,6 +36,8 @@ class ChunkEncoder:
     """
 
     def __init__(self, tokenizer_path: str):
+        # One task runs on each core already; more threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -41,19 +46,35 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers; NULL counts as empty."""
-        for text in texts:
-            runs = (text or "").encode().lower().split()
-            new = list({run for run in runs if run not in self.known})
-            if new:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                    new = list(set(runs))
-                coded = self.tokenizer.encode_batch_fast([run.decode() for run in new],
-                                                         add_special_tokens=False)
-                self.known.update((run, np.array(ids.ids, "<u4").tobytes())
-                                  for run, ids in zip(new, coded))
+        texts = [(text or "").encode().lower().split() for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = set().union(*texts) - self.known.keys()
+        parts = {run: self._parts(run) for run in new}
+        self._learn({part for split in parts.values() for part in split} - self.known.keys())
+        self.known.update((run, b"".join(map(self.known.__getitem__, split)))
+                          for run, split in parts.items())
+        for runs in texts:
             yield b"".join(map(self.known.__getitem__, runs))
 
+    @staticmethod
+    def _parts(run: bytes) -> list[bytes]:
+        """Words, digits and signs, which the tokenizer also separates; other runs stay whole."""
+        return WORD_OR_SIGNS.findall(run) if run.isascii() and b"'" not in run else [run]
+
+    def _learn(self, parts: set[bytes]) -> None:
+        listed = list(parts)
+        coded = self.tokenizer.encode_batch_fast([part.decode() for part in listed],
+                                                 add_special_tokens=False)
+        self.known.update((part, np.array(ids.ids, "<u4").tobytes())
+                          for part, ids in zip(listed, coded))
+
+
+@lru_cache(maxsize=1)
+def chunk_encoder(tokenizer_path: str) -> ChunkEncoder:
+    """One encoder for all tasks of a Python worker, so that its memory is filled once."""
+    return ChunkEncoder(tokenizer_path)
+
 
 def binary_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
     """Powers of two that sum to ``tokens``, longest first, none above ``longest``."""
@@ -78,7 +99,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, id_column: str = "
     id_type = documents.schema[id_column].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = chunk_encoder(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
