@@ -22,17 +22,18 @@ from tessera.llm.frames import table
 
 MAX_TOKENS = 2048
 END_ID = 1
-#: Chunks of text whose ids a task remembers, about 150 bytes each.
-REMEMBERED = 600_000
+#: Runs of text whose ids a Python worker remembers, about 150 bytes each.
+REMEMBERED = 2_000_000
 WORD_OR_SIGNS = re.compile(rb"[a-z]+|[0-9]|[^a-z0-9]+")
 
 
-class ChunkEncoder:
-    """Ids of texts under a tokenizer that drops white space before it splits.
+class RunIds(dict):
+    """Ids of text runs under a tokenizer that drops white space before it splits.
 
     Such a tokenizer treats every run between ASCII white space alone, so the ids of a text are
-    those of its runs one after the other. Ids of runs seen before come from a bounded memory.
-    Upper case A-Z may be folded first because the tokenizer folds case itself.
+    those of its runs one after the other. Looking up a new run encodes and remembers it. Upper
+    case A-Z may be folded first because the tokenizer folds case itself. Ids are little-endian
+    unsigned 32-bit numbers.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -40,40 +41,32 @@ class ChunkEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers; NULL counts as empty."""
-        texts = [(text or "").encode().lower().split() for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = set().union(*texts) - self.known.keys()
-        parts = {run: self._parts(run) for run in new}
-        self._learn({part for split in parts.values() for part in split} - self.known.keys())
-        self.known.update((run, b"".join(map(self.known.__getitem__, split)))
-                          for run, split in parts.items())
-        for runs in texts:
-            yield b"".join(map(self.known.__getitem__, runs))
-
-    @staticmethod
-    def _parts(run: bytes) -> list[bytes]:
-        """Words, digits and signs, which the tokenizer also separates; other runs stay whole."""
-        return WORD_OR_SIGNS.findall(run) if run.isascii() and b"'" not in run else [run]
-
-    def _learn(self, parts: set[bytes]) -> None:
-        listed = list(parts)
-        coded = self.tokenizer.encode_batch_fast([part.decode() for part in listed],
-                                                 add_special_tokens=False)
-        self.known.update((part, np.array(ids.ids, "<u4").tobytes())
-                          for part, ids in zip(listed, coded))
+
+    def __missing__(self, run: bytes) -> bytes:
+        # The tokenizer separates words, digits and signs, and these repeat more often than runs.
+        parts = WORD_OR_SIGNS.findall(run) if run.isascii() and b"'" not in run else [run]
+        if len(parts) > 1:
+            ids = b"".join(map(self.__getitem__, parts))
+        else:
+            coded = self.tokenizer.encode_batch_fast([run.decode()], add_special_tokens=False)
+            ids = np.array(coded[0].ids, "<u4").tobytes()
+        self[run] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text; NULL counts as empty."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text or "").encode().lower().split()))
 
 
 @lru_cache(maxsize=1)
-def chunk_encoder(tokenizer_path: str) -> ChunkEncoder:
-    """One encoder for all tasks of a Python worker, so that its memory is filled once."""
-    return ChunkEncoder(tokenizer_path)
+def run_ids(tokenizer_path: str) -> RunIds:
+    """One memory for all tasks of a Python worker."""
+    return RunIds(tokenizer_path)
 
 
 def binary_lengths(tokens: int, longest: int = MAX_TOKENS) -> list[int]:
@@ -99,14 +92,14 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, id_column: str = "
     id_type = documents.schema[id_column].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_encoder(tokenizer_path)
+        encoder = run_ids(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
                 rows, starts, lengths, pieces, totals = [], [], [], [], []
-                for row, ids in enumerate(encoder.encode(part.column(1).to_pylist())):
-                    ids += end
+                for row, text in enumerate(part.column(1)):
+                    ids = encoder.encode(text.as_py()) + end
                     start = 0
                     for length in binary_lengths(len(ids) // 4, longest):
                         rows.append(row)

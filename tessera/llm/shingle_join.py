@@ -6,7 +6,8 @@ transpose. Only blocks of that product that can hold a similar pair are computed
 1. Documents with equal shingle sets become one row of the matrix.
 2. Two sets of similarity ``s`` or more miss few of each other's shingles. So the first shingles
    of both in one fixed order have a known number in common. Each document sends only those to
-   count in how many rows they occur, and drops out if too few of them occur elsewhere.
+   count in how many rows they occur, and drops out if too few of them occur elsewhere. This is
+   repeated on the documents that are left.
 3. Of the remaining shingles only the rarest are kept; a similar pair must share one of them.
    Documents that share one, directly or through others, form a block.
 4. Within blocks, tasks multiply the sparse rows, accumulate overlaps and keep pairs that reach
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tessera.llm.frames import connected_components, keep, small_side, table
 
 #: Rows of the matrix that one task multiplies with as many others.
-TILE = 1500
+TILE = 3000
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,17 @@ class Similarity:
     words: int = 5
     percent: int = 80
 
+    def __post_init__(self):
+        if self.words < 1 or not 50 <= self.percent <= 100:
+            raise ValueError("words must be positive and percent from 50 to 100")
+
     def missing(self, size):
         """Most shingles of a set of ``size`` that a linked set can lack."""
         return size * (100 - self.percent) // 100
 
     def common(self, size):
         """Shingles that linked sets of ``size`` or more share among their first ones."""
-        return self.missing(size) // 3 + 1
+        return self.missing(size) * 2 // 3 + min(size // 4, 8) + 1
 
     def first(self, size):
         """How many of its first shingles a set of ``size`` has to send."""
@@ -99,18 +104,26 @@ def shingle_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Blocks of sets that may be similar, as ``node`` and ``component``."""
     # Shingles shared with any linked set among the first ones: `common` of the smallest such set.
-    least = F.expr(f"((size * {similarity.percent} + 99) div 100) * {100 - similarity.percent} "
-                   "div 100 div 3 + 1")
+    smallest = f"((size * {similarity.percent} + 99) div 100)"
+    least = F.expr(f"{smallest} * {100 - similarity.percent} div 100 * 2 div 3 "
+                   f"+ least({smallest} div 4, 8) + 1")
     rows = sets.where("node is not null").groupBy("node", "size").agg(F.first("first").alias("first"))
     entries = rows.select("node", "size", F.explode("first").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
+    count = None
+    while True:
+        # Sets that drop out take their shingles with them, which can leave others with too few.
+        shared = entries.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
+        found = keep(entries.join(shared, "shingle").groupBy("node", "size")
+                     .agg(F.sort_array(F.collect_list(F.struct("rows", "shingle"))).alias("found"))
+                     .where(F.size("found") >= least))
+        before, count = count, found.count()
+        if before is not None and count >= 0.98 * before:
+            break
+        entries = found.select("node", "size", F.explode("found.shingle").alias("shingle"))
     # A linked set shares at least `least` of these, so one of its rarest count - least + 1.
-    rare = (entries.join(shared, "shingle").groupBy("node", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("rows", "shingle"))).alias("found"))
-            .withColumn("most", F.size("found") - least + 1).where("most > 0")
-            .select("node", F.explode(F.slice("found", F.lit(1), F.col("most").cast("int")))
-                    .alias("found")).select("node", "found.shingle"))
-    rare = keep(rare)
+    rare = keep(found.select("node", F.explode(F.slice(
+        "found", F.lit(1), (F.size("found") - least + 1).cast("int"))).alias("found"))
+        .select("node", "found.shingle"))
     hubs = rare.groupBy("shingle").agg(F.min("node").alias("hub"), F.count("*").alias("rows"))
     return connected_components(
         rare.join(hubs.where("rows > 1"), "shingle").select("node", "hub"), "node", "hub")

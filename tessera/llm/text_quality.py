@@ -105,10 +105,9 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
 def surprise_tables(model: DataFrame) -> dict[str, np.ndarray]:
     """-log probability of the last class of every run of four, per language.
 
-    The model has at most 32^4 + 32^3 + 32^2 + 32 rows for a language, whatever the corpus.
+    A table has 32^4 half-precision numbers, 2 MB for each language, whatever the corpus.
     """
-    tables = {}
-    for lang, rows in model.toPandas().groupby("lang"):
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
         shorter = np.full(1, 1 / CLASSES)
         for size in range(1, ORDER + 1):
             level = rows[rows["size"] == size]
@@ -116,8 +115,11 @@ def surprise_tables(model: DataFrame) -> dict[str, np.ndarray]:
             share[level["gram"]] = level["share"]
             left[level["gram"] // CLASSES] = level["left_over"]
             shorter = share + np.repeat(left, CLASSES) * np.resize(shorter, CLASSES ** size)
-        tables[lang] = -np.log(np.maximum(shorter, 1e-9)).astype(np.float32)
-    return tables
+        surprise = -np.log(np.maximum(shorter, 1e-9)).astype(np.float16)
+        return pd.DataFrame({"lang": rows["lang"].iloc[:1], "surprise": [surprise.tobytes()]})
+
+    filled = model.groupBy("lang").applyInPandas(fill, "lang string, surprise binary")
+    return {row.lang: np.frombuffer(row.surprise, np.float16) for row in filled.collect()}
 
 
 def perplexity(spark: SparkSession, tables: dict[str, np.ndarray]):
@@ -127,7 +129,7 @@ def perplexity(spark: SparkSession, tables: dict[str, np.ndarray]):
     @F.pandas_udf("double")
     def measure(lang: pd.Series, text: pd.Series) -> pd.Series:
         models = shared.value
-        return pd.Series([float(np.exp(models[of][grams(words)].mean())) if of in models else None
+        return pd.Series([float(np.exp(models[of][grams(words)].mean(dtype=np.float64))) if of in models else None
                           for of, words in zip(lang, text)], dtype="float64")
 
     return lambda lang, text: measure(F.coalesce(lang, F.lit("")), F.coalesce(text, F.lit("")))
