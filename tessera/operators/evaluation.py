@@ -45,10 +45,10 @@ def threshold_table(df: DataFrame, score: str, label: str, by: Sequence[str] = (
 
 def _auc_roc_from(t: DataFrame, by: list[str]) -> DataFrame:
     return t.groupBy(*by).agg(
-        F.first("total_tp").alias("n_pos"),
-        F.first("total_fp").alias("n_neg"),
+        F.coalesce(F.first("total_tp"), F.lit(0)).cast("bigint").alias("n_pos"),
+        F.coalesce(F.first("total_fp"), F.lit(0)).cast("bigint").alias("n_neg"),
         F.try_divide(F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)),
-                     F.first("total_tp") * F.first("total_fp")).alias("auc_roc"),
+                     F.first("total_tp").cast("double") * F.first("total_fp")).alias("auc_roc"),
     ).select(*by, "n_pos", "n_neg",
              F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("auc_roc")).alias("auc_roc"))
 

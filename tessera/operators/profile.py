@@ -318,8 +318,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], nan_is_missing: bool
     schema = "col_a string, col_b string, r double"
     rows = complete_rows(df.select(*cols), cols, nan_is_missing).select(
         *[F.col(c).cast("double").alias(c) for c in cols])
-    if rows.isEmpty():
-        return spark.createDataFrame([], schema)
+    found = rows.limit(2).count()
+    if found < 2:  # one row has no spread: every column is constant
+        return spark.createDataFrame(
+            [(a, b, 1.0 if a == b else None) for a in cols for b in cols] if found else [], schema)
     vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(rows).select("_v")
     matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
     out = []

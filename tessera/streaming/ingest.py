@@ -36,7 +36,8 @@ def ingest_files(
     With ``available_now`` the query processes everything present and stops; otherwise it keeps
     running on ``processing_time`` triggers. Progress lives in ``checkpoint_path``.
     """
-    reader = spark.readStream.schema(schema).format(file_format)
+    # By default a stream skips files that are a week older than the newest one it has read.
+    reader = spark.readStream.schema(schema).format(file_format).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(source)
@@ -59,9 +60,10 @@ def _stream_root(spark: SparkSession, source: str) -> str:
 
 
 def patient_records_stream_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest patient profile files (``patient_records*.parquet``) into an append-only stage
-    table and return the table once every file present has been processed."""
-    source = f"{data_dir.rstrip('/')}/patient_records*.parquet"
+    """Ingest ``patient_records.parquet``, a file or a folder of arriving files, into an append-only
+    stage table and return the table once every file present has been processed."""
+    # Written as a pattern, which a stream accepts for a single file too.
+    source = f"{data_dir.rstrip('/')}/patient_records[.]parquet"
     root = _stream_root(spark, source)
     # Bounded batches: a backlog of many files is committed in several steps, not one.
     query = ingest_files(spark, source, PATIENT_RECORDS_SCHEMA, f"{root}/table", f"{root}/checkpoint",

@@ -181,3 +181,29 @@ def test_partitioned_jdbc_read_needs_bounds(spark):
 
     with pytest.raises(ValueError):
         jdbc_scan(spark, "jdbc:none://localhost/db", "t", partition_column="id", num_partitions=4)
+
+
+def test_correlation_of_one_complete_row(spark):
+    from tessera.operators.profile import correlation_matrix
+
+    one = spark.createDataFrame([(1.0, 2.0), (None, 3.0)], "x double, y double")
+    got = {(r.col_a, r.col_b): r.r for r in correlation_matrix(one, ["x", "y"]).collect()}
+    assert got == {("x", "x"): 1.0, ("y", "y"): 1.0, ("x", "y"): None, ("y", "x"): None}
+
+
+def test_auc_of_billions_of_rows_and_of_none(spark):
+    from tessera.operators.evaluation import _auc_roc_from
+
+    schema = "pos long, neg long, tp long, fp long, total_tp long, total_fp long"
+    n = 4_000_000_000  # rows per class, given as counts per threshold
+    counts = [(n, 0, n, 0, n, n), (0, n, n, n, n, n)]
+    assert tuple(_auc_roc_from(spark.createDataFrame(counts, schema), []).first()) == (n, n, 1.0)
+    assert tuple(_auc_roc_from(spark.createDataFrame([], schema), []).first()) == (0, 0, None)
+
+
+def test_training_rows_are_dealt_alike_from_any_input(spark):
+    from tessera.operators.classification import spread
+
+    rows = spark.range(500).withColumnRenamed("id", "record_id")
+    one, many = (spread(rows.repartition(n), "record_id").rdd.glom().collect() for n in (1, 16))
+    assert one == many and len(one) == 8

@@ -51,3 +51,20 @@ def test_stage_query_equals_its_input(spark, data_root):
     for _ in range(2):  # a rerun finds no new file and adds nothing
         got = patient_records_stream_stage(spark, data_dir).collect()
     assert_same_rows(got, duckdb_rows(data_dir, STREAM_STAGE_SQL))
+
+
+def test_late_files_are_read_and_neighbours_are_not(spark, data_root):
+    from tessera.streaming import patient_records_stream_stage
+
+    raw = spark.read.schema(PATIENT_RECORDS_SCHEMA).parquet(os.path.join(data_root, "odd", "patient_records.parquet"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    folder = os.path.join(work, "patient_records.parquet")
+    raw.limit(100).coalesce(1).write.parquet(folder)
+    raw.limit(7).write.parquet(os.path.join(work, "patient_records_backup.parquet"))
+    assert patient_records_stream_stage(spark, work).count() == 100
+    raw.limit(50).coalesce(1).write.mode("append").parquet(folder)
+    newest = max((f for f in os.listdir(folder) if f.endswith(".parquet")),
+                 key=lambda f: os.path.getmtime(os.path.join(folder, f)))
+    month_ago = time.time() - 30 * 86400
+    os.utime(os.path.join(folder, newest), (month_ago, month_ago))
+    assert patient_records_stream_stage(spark, work).count() == 150
