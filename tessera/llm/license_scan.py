@@ -112,7 +112,6 @@ def scan_licenses(documents: DataFrame, known: DataFrame, id_column: str = "doc_
                          .where("known_digest is not null")
                          .groupBy("known_digest").agg(F.min("license").alias("license")))
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    # Only lines that speak of a licence or name one can equal a notice.
     rows = texts.select("id", F.monotonically_increasing_id().alias("row"), canonical_digest(
         F.col("text")).alias("digest"), F.split("text", r"\R").alias("lines"))
     looked_up = rows.select("id", "row", "digest", F.explode_outer(F.concat(
