@@ -64,27 +64,40 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
 OF THIS SOFTWARE.
 """
-#: Spellings that mean the same, applied in this order to lower-case text.
-SPELLINGS = [(r"licence", "license"), (r"sub[ -]license", "sublicense"),
-             (r"non[ -]commercial", "noncommercial"), (r"share[ -]alike", "sharealike"),
-             (r"copyright (holder|owner)s?", "copyright holder"), (r"https?://", ""),
-             (r"\b(version|v\.?) ?(?=[0-9])", ""), (r"(?<=[0-9])\.0\b", ""), (r"&", " and ")]
+#: Spellings that mean the same, replaced in this order in lower-case text.
+SPELLINGS = [("licence", "license"), ("sublicense", "sub license"),
+             ("noncommercial", "non commercial"), ("sharealike", "share alike"),
+             ("https://", ""), ("http://", ""), ("&", " and ")]
+#: The same for patterns. None of them takes in a line break.
+SPELLING_PATTERNS = [(r"\bcopyright(\s+)(?:holder|owner)s?\b", "copyright$1holder"),
+                     (r"\b(?:version|v\.?) ?(?=\s?[0-9])", ""), (r"(?<=[0-9])\.0\b", "")]
 COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\b|\(c\)|©|all rights reserved).*$"
 
 
-def canonical_text(text: Column) -> Column:
-    """Lower case, without copyright lines, articles and punctuation, in one spelling."""
-    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
-    for pattern, spelling in SPELLINGS:
-        text = F.regexp_replace(text, pattern, spelling)
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
-    return F.trim(F.regexp_replace(text, r"\b(?:the|a|an) ", ""))
+def canonical_lines(text: Column) -> Column:
+    """The lines in lower case and one spelling, without articles and punctuation.
+
+    Copyright lines and lines without words are left out.
+    """
+    text = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
+    for spelling, usual in SPELLINGS:
+        text = F.replace(text, F.lit(spelling), F.lit(usual))
+    for pattern, usual in SPELLING_PATTERNS:
+        text = F.regexp_replace(text, pattern, usual)
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\r\n]+", " ")
+    text = F.regexp_replace(text, r"(?m)(?:^| )(?:the|an?)(?= |$)", "")
+    lines = F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(line))
+    return F.filter(lines, lambda line: line != "")
+
+
+def digest(form: Column) -> Column:
+    """SHA-256 of a canonical form; NULL if it is empty."""
+    return F.when(form != "", F.sha2(form.cast("binary"), 256))
 
 
 def canonical_digest(text: Column) -> Column:
-    """SHA-256 of the canonical form; NULL if nothing is left of the text."""
-    form = canonical_text(text)
-    return F.when(form != "", F.sha2(form.cast("binary"), 256))
+    """Digest of a whole text's canonical form, which does not depend on its line breaks."""
+    return digest(F.array_join(canonical_lines(text), " "))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -111,14 +124,13 @@ def scan_licenses(documents: DataFrame, known: DataFrame, id_column: str = "doc_
                                       .alias("known_digest"))
                          .where("known_digest is not null")
                          .groupBy("known_digest").agg(F.min("license").alias("license")))
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = texts.select("id", F.monotonically_increasing_id().alias("row"), canonical_digest(
-        F.col("text")).alias("digest"), F.split("text", r"\R").alias("lines"))
-    looked_up = rows.select("id", "row", "digest", F.explode_outer(F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), F.col("digest").alias("part"))),
-        F.coalesce(F.transform("lines", lambda line: F.struct(
-            F.lit(False).alias("whole"), canonical_digest(line).alias("part"))), F.array())))
-        .alias("unit"))
+    rows = documents.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"),
+                            canonical_lines(F.col(text_column)).alias("lines"))
+    looked_up = rows.select("id", "row", digest(F.array_join("lines", " ")).alias("digest"), "lines") \
+        .select("id", "row", "digest", F.explode(F.concat(
+            F.array(F.struct(F.lit(True).alias("whole"), F.col("digest").alias("part"))),
+            F.coalesce(F.transform(F.array_distinct("lines"), lambda line: F.struct(
+                F.lit(False).alias("whole"), digest(line).alias("part"))), F.array()))).alias("unit"))
     return (looked_up.join(digests, F.col("unit.part") == F.col("known_digest"), "left")
             .groupBy("row", "id", "digest").agg(
                 F.max(F.when(F.col("unit.whole"), F.col("license"))).alias("text_license"),

@@ -1,3 +1,5 @@
+import re
+
 from tessera.llm.license_scan import ISC_TEXT, MIT_TEXT, known_licenses, scan_licenses
 
 
@@ -17,3 +19,10 @@ def test_whole_texts_and_lines(spark, docs):
     assert got[5] == got[6] == got[7] == got[8] == got[9] == (None, [])
     assert all((r.digest is None) == (r.doc_id >= 6) for r in rows)
     assert scan_licenses(docs([]), known_licenses(spark)).count() == 0
+
+
+def test_line_breaks_do_not_matter(spark, docs):
+    # A line that starts with "copyright" would be left out as a copyright line.
+    narrow = re.sub(r"\s+(?!copyright)", "\n", MIT_TEXT, flags=re.IGNORECASE)
+    row = scan_licenses(docs([(1, narrow)]), known_licenses(spark)).first()
+    assert row.text_license == "MIT"
