@@ -96,7 +96,10 @@ def digest(form: Column) -> Column:
 
 
 def canonical_digest(text: Column) -> Column:
-    """Digest of a whole text's canonical form, which does not depend on its line breaks."""
+    """Digest of a whole text's canonical form.
+
+    Line breaks change it only where they make a line start like a copyright line.
+    """
     return digest(F.array_join(canonical_lines(text), " "))
 
 
