@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import safe_rate
@@ -220,6 +220,38 @@ def class_metrics(df: DataFrame, label: str, prediction: str, by: Sequence[str]
     )
 
 
+def best_f1_threshold(df: DataFrame, score: str, label: str) -> DataFrame:
+    """The score above which predicting class 1 gives the highest class-weighted F1.
+
+    Tries 0, 0.5 and every distinct score; of equally good ones the closest to 0.5 wins, then the
+    lower. Returns one row: n_rows, threshold, weighted_f1 and weighted_f1_at_half (at 0.5). Both
+    F1 are NULL without rows.
+    """
+    t = threshold_table(df, score, label)
+
+    def rows(count: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(count))), F.lit(0))
+
+    found = t.select(F.col("score").alias("threshold"), (F.col("tp") - F.col("pos")).alias("tp"),
+                     (F.col("fp") - F.col("neg")).alias("fp"), F.col("total_tp").alias("p"),
+                     F.col("total_fp").alias("n"))
+    for fixed in (0.0, 0.5):
+        above = F.col("score") > fixed
+        found = found.unionByName(t.agg(
+            F.lit(fixed).alias("threshold"), rows("pos", above).alias("tp"), rows("neg", above).alias("fp"),
+            rows("pos", F.lit(True)).alias("p"), rows("neg", F.lit(True)).alias("n")))
+    tp, fp, p, n = (F.col(c).cast("double") for c in ("tp", "fp", "p", "n"))
+    f1_of_1 = F.coalesce(F.try_divide(2 * tp, tp + fp + p), F.lit(0.0))
+    f1_of_0 = F.coalesce(F.try_divide(2 * (n - fp), (n - fp) + (p - tp) + n), F.lit(0.0))
+    rated = found.withColumn("f1", F.try_divide(p * f1_of_1 + n * f1_of_0, p + n))
+    # Rounded, so that equal scores reached by different counts tie.
+    rank = F.struct(-F.round("f1", 12), F.abs(F.col("threshold") - 0.5), F.col("threshold"))
+    return rated.agg(
+        F.max(F.col("p") + F.col("n")).cast("bigint").alias("n_rows"),
+        F.min_by("threshold", rank).alias("threshold"), F.min_by("f1", rank).alias("weighted_f1"),
+        F.max(F.when(F.col("threshold") == 0.5, F.col("f1"))).alias("weighted_f1_at_half"))
+
+
 METRIC_NAMES = ["auc_roc", "auc_pr", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1"]
 
 

@@ -1,20 +1,18 @@
 """Feature preparation: category codes, scaling, keyed splits and folds.
 
 Fitted state (category dictionaries, deviations) is computed by one distributed aggregate;
-only results bounded by the number of columns or categories reach the driver, and a
-dictionary is broadcast only after its size has been checked.
+only results bounded by the number of columns reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dictionaries up to this many entries are shipped to every executor; larger ones are
-# joined with a shuffle instead.
-MAX_BROADCAST_CODES = 200_000
+from tessera.operators.running import running_sums
+from tessera.sources import replace_table
 
 
 def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -22,7 +20,8 @@ def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Per column, distinct non-NULL values are ranked by row count descending, ties by value in
     code-point order; the first gets 0.0. Text matches exactly (case and white space matter).
-    One grouped count for all columns; the ranking window then runs over distinct values only.
+    One grouped count for all columns; distinct values are then ranked by a distributed running
+    count, so a column of free text is not ranked in one task.
     """
     cols = list(cols)
     long = (
@@ -31,29 +30,22 @@ def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         .filter(F.col("value").isNotNull())
     )
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
-    rank = Window.partitionBy("column_name").orderBy(F.desc("n_rows"), F.asc("value"))
-    return counts.withColumn("code", (F.row_number().over(rank) - 1).cast("double"))
+    ranked = running_sums(counts, [F.desc("n_rows"), F.asc("value")],
+                          {"position": F.lit(1).cast("bigint")}, ["column_name"])
+    return ranked.select("column_name", "value", "n_rows", (F.col("position") - 1).cast("double").alias("code"))
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], suffix: str = "_num") -> DataFrame:
     """Add ``<col><suffix>``, the fitted code of each value (NULL for NULL or unseen values).
 
-    The dictionary is collected only when it holds at most ``MAX_BROADCAST_CODES`` entries and
-    is then broadcast; otherwise each column is joined with a shuffle.
+    The dictionary is stored first, so the optimizer knows its size and sends it to every task
+    if it is small; a large one is joined with a shuffle.
     """
-    spark = df.sparkSession
-    head = codes.select("column_name", "value", "code").limit(MAX_BROADCAST_CODES + 1).collect()
-    small = len(head) <= MAX_BROADCAST_CODES
-    if small:
-        table = spark.createDataFrame(head, "column_name string, value string, code double")
-    else:
-        table = codes.select("column_name", "value", "code").persist()
+    table = replace_table(codes.select("column_name", "value", "code"), "category_codes")
     out = df
     for c in cols:
         lookup = table.filter(F.col("column_name") == c).select(
             F.col("value").alias(f"_key_{c}"), F.col("code").alias(f"{c}{suffix}"))
-        if small:
-            lookup = F.broadcast(lookup)
         out = out.join(lookup, out[c].cast("string") == lookup[f"_key_{c}"], "left").drop(f"_key_{c}")
     return out.select(*df.columns, *[f"{c}{suffix}" for c in cols])
 

@@ -25,7 +25,14 @@ from tessera.operators.regression import (
     predict,
     regression_metrics,
 )
-from tessera.sources import HOUSE_SALES_SCHEMA, read_table, replace_table
+from tessera.sources import (
+    HOUSE_SALES_SCHEMA,
+    csv_export,
+    exact_csv_scan,
+    new_version,
+    read_table,
+    replace_table,
+)
 
 # The seven model features, in model order, and the label.
 HOUSE_FEATURES = ["bedrooms", "bathrooms", "sqft_living", "sqft_lot", "floors", "condition", "yr_built"]
@@ -64,6 +71,16 @@ def stage_house_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(stage_houses(house_sales(spark, data_dir)), "houses")
 
 
+def house_sales_csv_exchange_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export raw sales as CSV to the shared folder and return them as read back, unchanged.
+
+    Each run writes a new version of ``house_sales_csv`` for partners who take CSV.
+    """
+    path = new_version(spark, "house_sales_csv")
+    csv_export(house_sales(spark, data_dir), path)
+    return exact_csv_scan(spark, path, HOUSE_SALES_SCHEMA)
+
+
 def house_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose price or floors text is present but not a number, for quarantine.
 
@@ -319,6 +336,8 @@ FROM house_sales
 _COMPLETE_SQL = f"(SELECT * FROM ({STAGED_HOUSES_SQL}) s WHERE " + " AND ".join(
     f"{c} IS NOT NULL" for c in STAGED_COLUMNS) + ")"
 
+HOUSE_SALES_SQL = "SELECT * FROM house_sales"
+
 CAST_FAILURES_SQL = f"""
 SELECT id, date, 'price' AS column_name, price AS raw_value FROM house_sales
 WHERE price IS NOT NULL AND ({_parsed_sql('price', 'DECIMAL(10,0)')}) IS NULL

@@ -10,7 +10,7 @@ feature by its sample deviation over complete rows, without centring. One seeded
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.classification import (
@@ -22,7 +22,13 @@ from tessera.operators.classification import (
     scored_probability,
     spread,
 )
-from tessera.operators.evaluation import auc_roc, metrics_report, roc_binned_curve, roc_per_row
+from tessera.operators.evaluation import (
+    auc_roc,
+    best_f1_threshold,
+    metrics_report,
+    roc_binned_curve,
+    roc_per_row,
+)
 from tessera.operators.features import (
     apply_codes,
     category_codes,
@@ -67,6 +73,8 @@ VALUE_COUNT_COLUMNS = CATEGORICAL + HISTORY_FLAGS + [LABEL]
 DISTRIBUTION_COLUMNS = ["age"] + [c for c in NUMERIC if c not in HISTORY_FLAGS]
 SCALED_FEATURES = [f"{c}_scaled" for c in MODEL_FEATURES]
 
+SPELLED_COLUMNS = ["gender", "ethnicity", "education_level", "income_level", "employment_status", "smoking_status"]
+
 SEED = 42
 NUM_FOLDS = 5
 LOGISTIC_REG_PARAMS = (0.01, 0.1, 0.5)
@@ -79,6 +87,38 @@ def patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "patient_records", PATIENT_RECORDS_SCHEMA)
 
 
+# Cleaning -------------------------------------------------------------------------------
+
+def unify_spelling(text: Column) -> Column:
+    """Lower case, without white space (no-break spaces included) at either end."""
+    return F.lower(F.regexp_replace(text, r"(?U)^\s+|(?<!\s)\s+\z", ""))
+
+
+def patient_clean_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unify category spellings and keep one row of each group of duplicates.
+
+    Rows are duplicates when they agree in the 26 modelled columns; the one with the lowest
+    ``record_id`` stays. Replaces ``patient_clean`` with the rows kept and
+    ``patient_duplicates_set_aside`` with all others, each with the ``kept_record_id`` of its
+    group; returns the clean table as read back.
+    """
+    ensure_checkpoint_dir(spark)
+    raw = patient_records(spark, data_dir)
+    # Stored, so that row numbers, which tell identical rows apart, stay the same.
+    rows = (raw.withColumns({c: unify_spelling(F.col(c)) for c in SPELLED_COLUMNS})
+            .withColumn("row_number", F.monotonically_increasing_id()).checkpoint())
+    first = F.min(F.struct("record_id", "row_number", *[c for c in raw.columns if c != "record_id"]))
+    kept = rows.groupBy(*[F.col(c).alias(f"group_{c}") for c in MODELLED_COLUMNS]).agg(first.alias("row"))
+    kept = replace_table(kept, "patient_duplicate_representatives")
+    same_group = F.lit(True)
+    for c in MODELLED_COLUMNS:
+        same_group = same_group & F.col(c).eqNullSafe(F.col(f"group_{c}"))
+    aside = rows.join(kept, same_group).where(F.col("row_number") != F.col("row.row_number"))
+    replace_table(aside.select(*raw.columns, F.col("row.record_id").alias("kept_record_id")),
+                  "patient_duplicates_set_aside")
+    return replace_table(kept.select(*[f"row.{c}" for c in raw.columns]), "patient_clean")
+
+
 # Profiling of raw records ---------------------------------------------------------------
 
 def patient_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,14 +262,14 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prepare(table)
 
 
-def _prepare(table: DataFrame) -> DataFrame:
+def _prepare(table: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     """Split, fold and assemble the scaled rows, then checkpoint them in the shared folder.
 
     Tuning reads these rows once per fold and setting; the checkpoint cuts the lineage (scan,
     code join, scaling, repartition) so it is neither recomputed nor lost with an executor.
     """
     ensure_checkpoint_dir(table.sparkSession)
-    split = hash_split(table, ["record_id"], 0.8, SEED)
+    split = hash_split(table, ["record_id"], train_fraction, SEED)
     folded = hash_folds(split, ["record_id"], NUM_FOLDS, SEED)
     assembled = VectorAssembler(inputCols=SCALED_FEATURES, outputCol="features").transform(folded)
     rows = spread(assembled.select("record_id", LABEL, "split_name", "fold", "features"), "record_id")
@@ -323,6 +363,62 @@ def patient_logistic_training_auc(spark: SparkSession, data_dir: str) -> DataFra
         (F.col("n_pos") + F.col("n_neg")).alias("n_rows"), F.col("auc_roc").alias("auc"))
 
 
+def patient_logistic_calibrated_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability above which calling a validation row diabetic gives the best weighted F1,
+    next to the F1 at 0.5."""
+    return best_f1_threshold(_tuned(spark, data_dir, "logistic").validation_scores(), "probability_1", LABEL)
+
+
+def patient_missing_diagnosis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the tuned logistic model on labelled profiles and score every profile without a label.
+
+    The penalty is tuned by five folds over all complete labelled rows and the model refit on all
+    of them. Category codes (``diagnosis_category_codes``), the mean AUC of each penalty
+    (``diagnosis_cv_results``) and the model as weights of unscaled features
+    (``diagnosis_model``) are stored, and scoring reads only those. Returns one row for each
+    unlabelled ``record_id``; its probability and prediction are NULL if a feature is missing.
+    Without labelled rows there is no model and all of them are NULL.
+    """
+    raw = patient_records(spark, data_dir)
+    codes = replace_table(category_codes(raw, CATEGORICAL), "diagnosis_category_codes")
+    coded = apply_codes(raw, codes, CATEGORICAL)
+    complete = complete_patients(coded)
+    factors = scale_factors(complete, MODEL_FEATURES)
+    rows = _prepare(complete.select("record_id", LABEL, *scale_columns(complete, factors)), train_fraction=1.0)
+    weights = []
+    if not rows.isEmpty():
+        tuned = _Tuned(rows, "logistic")
+        results = [(float(v["regParam"]), auc) for _, v, auc in tuned.settings()]
+        replace_table(spark.createDataFrame(results, "reg_param double, mean_auc double"), "diagnosis_cv_results")
+        reg_param = float(tuned.best.getRegParam())
+        model = logistic("features", LABEL, reg_param, max_iter=500, tol=1e-10).fit(rows)
+        weights = [(f, float(w) * factors[f][1]) for f, w in zip(MODEL_FEATURES, model.coefficients.toArray())]
+        weights += [("intercept", float(model.intercept)), ("reg_param", reg_param)]
+    stored = replace_table(spark.createDataFrame(weights, "term string, value double"), "diagnosis_model")
+    return score_diagnosis(coded.where(F.col(LABEL).isNull()), stored)
+
+
+def score_diagnosis(coded: DataFrame, model: DataFrame) -> DataFrame:
+    """record_id, reg_param, probability_1 and prediction by a stored model (``term``, ``value``)."""
+    terms = {r.term: r.value for r in model.collect()}  # 27 rows
+    total = F.lit(terms.get("intercept")).cast("double")
+    for feature in MODEL_FEATURES:
+        value = F.col(feature).cast("double")
+        total = total + F.nanvl(value, F.lit(None).cast("double")) * F.lit(terms.get(feature)).cast("double")
+    return (coded.select("record_id", F.lit(terms.get("reg_param")).cast("double").alias("reg_param"),
+                         (1 / (1 + F.exp(-total))).alias("probability_1"))
+            .dropDuplicates(["record_id"])
+            .withColumn("prediction", (F.col("probability_1") > 0.5).cast("double")))
+
+
+def patient_forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 features by their share of the impurity that the tuned forest's splits remove."""
+    shares = _tuned(spark, data_dir, "forest").best.featureImportances.toArray()
+    ranked = sorted(zip(MODEL_FEATURES, map(float, shares)), key=lambda pair: -pair[1])
+    return spark.createDataFrame([(rank, *pair) for rank, pair in enumerate(ranked, start=1)],
+                                 "rank int, column_name string, importance double")
+
+
 def patient_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 5-fold ROC AUC of random forests of 50 or 100 trees and depth 5 or 10."""
     t = _tuned(spark, data_dir, "forest")
@@ -412,6 +508,18 @@ NULL_COUNTS_SQL = _union([
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM patient_records"
     for c in MODELLED_COLUMNS])
 
+_WHITE_SPACE = "' ' || " + " || ".join(
+    f"chr({code})" for code in [*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
+                               0x202F, 0x205F, 0x3000])
+
+_UNIFIED_SQL = "SELECT * REPLACE (" + ", ".join(
+    f"lower(trim({c}, {_WHITE_SPACE})) AS {c}" for c in SPELLED_COLUMNS) + ") FROM patient_records"
+
+CLEAN_TABLE_SQL = f"""
+SELECT * FROM ({_UNIFIED_SQL}) u
+QUALIFY row_number() OVER (PARTITION BY {', '.join(MODELLED_COLUMNS)} ORDER BY record_id) = 1
+"""
+
 DUPLICATE_GROUPS_SQL = (f"SELECT {', '.join(MODELLED_COLUMNS)}, count(*) AS n_rows FROM patient_records "
                         f"GROUP BY {', '.join(MODELLED_COLUMNS)} HAVING count(*) > 1")
 

@@ -6,6 +6,8 @@ column pruning / predicate pushdown reach the Parquet reader.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,6 +45,31 @@ def csv_scan(
     )
 
 
+# Text as it is: quotes are doubled, backslashes are plain characters, blanks and line breaks stay.
+_EXACT_CSV = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def csv_export(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV with a header line to the new folder ``path``.
+
+    NULL is an empty field and empty text is ``""``, so ``exact_csv_scan`` tells them apart.
+    """
+    df.write.mode("errorifexists").options(**_EXACT_CSV).csv(path)
+
+
+def exact_csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``csv_export`` wrote, every value unchanged.
+
+    Text may hold line breaks, so each file is read by one task: as large as one task wrote it.
+    """
+    # Spark reads empty fields as this text, then all text equal to it as NULL. By default it is
+    # empty, which would turn "" into NULL as well; so take one that no value holds.
+    missing = uuid.uuid4().hex
+    return spark.read.schema(schema).options(
+        **_EXACT_CSV, multiLine=True, mode="FAILFAST", nullValue=missing).csv(path)
+
+
 def jdbc_write(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                mode: str = "overwrite", num_partitions: int | None = None) -> None:
     """Replace (or append to) a database table with the rows of ``df``.

@@ -48,11 +48,16 @@ def current_version(spark: SparkSession, name: str, root: str | None = None) ->
     return f"{folder}/{versions[-1]}" if versions else None
 
 
+def new_version(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Path for the next version of stage table ``name``; it counts once a write there commits."""
+    version = f"{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    return f"{stage_location(spark, name, root)}/{version}"
+
+
 def replace_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Replace stage table ``name`` with the rows of ``df`` and return the rows read back."""
     spark = df.sparkSession
-    version = f"{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    path = f"{stage_location(spark, name, root)}/{version}"
+    path = new_version(spark, name, root)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

@@ -19,6 +19,7 @@ SQL_CASES = [
     (houses.house_scale_factors, houses.HOUSE_SCALE_FACTORS_SQL),
     (houses.house_scaled_features, houses.HOUSE_SCALED_FEATURES_SQL),
     (houses.stage_house_table, houses.STAGED_HOUSES_SQL),
+    (houses.house_sales_csv_exchange_job, houses.HOUSE_SALES_SQL),
 ]
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tessera.functions import format_stat, parse_decimal, parse_float
+from tessera.operators import evaluation as ev
 from tessera.operators import features as fe
 from tessera.operators import profile as pr
 from tessera.operators.regression import fit_linear, linear_terms, predict, regression_metrics
-from tessera.sources import csv_scan
+from tessera.sources import csv_export, csv_scan, exact_csv_scan
 
 
 def test_csv_binds_by_position_and_nulls_bad_fields(spark):
@@ -207,3 +208,47 @@ def test_training_rows_are_dealt_alike_from_any_input(spark):
     rows = spark.range(500).withColumnRenamed("id", "record_id")
     one, many = (spread(rows.repartition(n), "record_id").rdd.glom().collect() for n in (1, 16))
     assert one == many and len(one) == 8
+
+
+def test_exact_csv_keeps_every_value(spark, tmp_path):
+    # Made up for the test: text that CSV readers often change.
+    texts = ["", None, " a ", "a,b", 'say "hi"', '"', '""', "\\", 'a\\"b', "line\nbreak", "cr\rhere", "dos\r\nend",
+             "\n", "É ß 漢", "null", "#x", "\t", "'", "NaN"]
+    floats = [1.1, float("nan"), float("inf"), float("-inf"), None, 3.4e38, 1e-45]
+    rows = [(text, floats[i % len(floats)], None if i % 3 else i, text) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows + rows[:2], "a string, b float, c int, d string")
+    csv_export(df, f"{tmp_path}/out")
+    back = exact_csv_scan(spark, f"{tmp_path}/out", df.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_best_f1_threshold_against_every_cut(spark):
+    def weighted_f1(rows, cut):
+        total = 0
+        for c in (0, 1):
+            size = sum(y == c for _, y in rows)
+            hits = sum(y == c and (s > cut) == c for s, y in rows)
+            called = sum((s > cut) == c for s, _ in rows)
+            total += size * (2 * hits / (called + size) if hits else 0)
+        return total / len(rows)
+
+    for rows in ([(0.1, 0), (0.2, 1), (0.2, 0), (0.35, 1), (0.7, 0), (0.9, 1)], [(0.4, 1)], [(0.8, 0), (0.8, 0)],
+                 [(0.6, 1), (0.7, 1), (0.3, 0)]):
+        got = ev.best_f1_threshold(spark.createDataFrame(rows, "s double, y int"), "s", "y").first()
+        best = min({0.0, 0.5, *[s for s, _ in rows]}, key=lambda t: (-round(weighted_f1(rows, t), 12), abs(t - 0.5), t))
+        assert (got.n_rows, got.threshold) == (len(rows), best)
+        assert got.weighted_f1 == pytest.approx(weighted_f1(rows, best))
+        assert got.weighted_f1_at_half == pytest.approx(weighted_f1(rows, 0.5))
+    none = ev.best_f1_threshold(spark.createDataFrame([], "s double, y int"), "s", "y").first()
+    assert tuple(none) == (0, 0.5, None, None)
+
+
+def test_category_codes_do_not_depend_on_the_join(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), (None,)], "v string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        coded = fe.apply_codes(df, fe.category_codes(df, ["v"]), ["v"]).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r.v or "", r.v_num) for r in coded) == [("", None), ("a", 1.0), ("b", 2.0), ("c", 0.0), ("c", 0.0)]

@@ -16,6 +16,7 @@ SQL_CASES = [
     (P.patient_duplicate_groups, P.DUPLICATE_GROUPS_SQL, 1e-12),
     (P.patient_duplicate_group_count, P.DUPLICATE_GROUP_COUNT_SQL, 1e-12),
     (P.patient_value_counts, P.VALUE_COUNTS_SQL, 1e-12),
+    (P.patient_clean_table_job, P.CLEAN_TABLE_SQL, 1e-12),
     (P.patient_category_codes, P.CATEGORY_CODES_SQL, 1e-12),
     (P.patient_encoded_categories, P.ENCODED_CATEGORIES_SQL, 1e-12),
     (P.stage_patient_table, P.STAGE_PATIENT_TABLE_SQL, 1e-12),
@@ -171,3 +172,45 @@ def test_feature_table_and_quarantine_partition_the_rows(spark, sf_small):
     assert kept + quarantined == P.patient_records(spark, sf_small).count()
     counts = {r.column_name: r.n_rows for r in read_stage_table(spark, "diabetes_quarantine_counts").collect()}
     assert max(counts.values()) <= quarantined <= sum(counts.values())
+
+
+def test_clean_table_sets_the_other_rows_aside(spark, data_root):
+    from tessera.sources import read_stage_table
+
+    odd = os.path.join(data_root, "odd")
+    clean = P.patient_clean_table_job(spark, odd)
+    aside = read_stage_table(spark, "patient_duplicates_set_aside")
+    assert clean.count() + aside.count() == P.patient_records(spark, odd).count()
+    assert aside.join(clean, aside.kept_record_id == clean.record_id, "left_anti").count() == 0
+    spelled = spark.createDataFrame([("   Ünknown  Type\n　",), (None,), (" \t",)], "v string")
+    assert [r[0] for r in spelled.select(P.unify_spelling(F.col("v"))).collect()] == ["ünknown  type", None, ""]
+
+
+def test_missing_diagnoses_get_the_penalised_optimum(spark, sf_medium, tmp_path):
+    # Takes the labels from every seventh profile, as the table may have none missing.
+    P.patient_records(spark, sf_medium).withColumn("diagnosed_diabetes", F.expr(
+        "if(record_id % 7 = 0, null, diagnosed_diabetes)")).write.parquet(f"{tmp_path}/patient_records.parquet")
+    got = {r.record_id: r for r in P.patient_missing_diagnosis_job(spark, str(tmp_path)).collect()}
+    coded = P.encode(P.patient_records(spark, str(tmp_path))).toPandas()
+    unknown = coded[coded[P.LABEL].isna()]
+    assert set(got) == set(unknown["record_id"])
+    known = coded.dropna(subset=P.MODEL_FEATURES + [P.LABEL])
+    x, y = known[P.MODEL_FEATURES].astype(float), known[P.LABEL].astype(float).to_numpy()
+    spread = x.std(ddof=1)
+    beta = _newton((x / spread).to_numpy(), y, next(iter(got.values())).reg_param)
+    for _, row in unknown.iterrows():
+        result = got[row["record_id"]]
+        if row[P.MODEL_FEATURES].isna().any():
+            assert result.probability_1 is None and result.prediction is None
+            continue
+        z = beta[0] + (row[P.MODEL_FEATURES].astype(float) / spread * beta[1:]).sum()
+        assert result.probability_1 == pytest.approx(1 / (1 + np.exp(-z)), abs=1e-4)
+        assert result.prediction == float(result.probability_1 > 0.5)
+
+
+def test_forest_importance_ranks_all_features(spark, sf_small):
+    rows = P.patient_forest_feature_importance(spark, sf_small).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, 26))
+    assert {r.column_name for r in rows} == set(P.MODEL_FEATURES)
+    assert sum(r.importance for r in rows) == pytest.approx(1)
+    assert all(a.importance >= b.importance >= 0 for a, b in zip(rows, rows[1:]))
