@@ -36,7 +36,7 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CUES = r"(?i)mail|contact|phone|tel|call|fax|card|visa|pay|\bip\b|host|addr|server"
 #: Most proposals that the trees learn from.
 LESSONS = 20_000
-#: Share of selected proposals that must pass the strict checks among unseen ones.
+#: Share of right ones among unseen proposals, of those known to be right or wrong, that score as high.
 PRECISION = 0.95
 
 
@@ -87,9 +87,11 @@ def _overlaps(a: Column, b: Column) -> Column:
 
 
 def propose(documents: DataFrame) -> DataFrame:
-    """Loosely matched spans with their features and whether a strict span is the same.
+    """Loosely matched spans with their features and what the checks say of them.
 
-    ``label`` is 1 for a checked span, 0 for others; ``open`` is true if no checked span overlaps.
+    ``label`` is 1 for a checked span and 0 for one that is ruled out, by its own check or because
+    it overlaps a checked span. All others are ``open`` and have no label: they may be personal
+    data in a format that the strict patterns do not know.
     """
     text = F.coalesce("text", F.lit(""))
     loose = F.concat(*[find_spans(text, kind, LOOSE[kind]) for kind in KINDS])
@@ -103,14 +105,17 @@ def propose(documents: DataFrame) -> DataFrame:
     after = F.substring(F.col("text"), span["end"] + 1, F.lit(1))
     same = F.exists("strict", lambda s: (s["kind"] == span["kind"]) & (s["start"] == span["start"])
                     & (s["end"] == span["end"]))
+    possible = F.when(span["kind"] == "ip", CHECKS["ip"](F.regexp_replace(found, "[:,-]", "."))) \
+        .when(span["kind"] == "card", CHECKS["card"](found)).otherwise(F.lit(True))
+    is_open = possible & ~F.exists("strict", lambda s: _overlaps(s, span))
     features = [F.array_position(F.array(*map(F.lit, KINDS)), span["kind"]), F.length(found),
                 F.length(_digits(found)), F.regexp_count(found, F.lit(r"\p{L}")),
                 F.regexp_count(found, F.lit(r"[^\p{L}0-9]+")), F.regexp_count(found, F.lit(r"\.")),
                 F.regexp_count(F.regexp_extract(found, "@(.*)", 1), F.lit(r"\.[A-Za-z]{2,}$")),
-                found.startswith("+"), found.rlike(r"[^A-Za-z0-9]$"), before.rlike(CUES),
+                found.rlike(r"[^A-Za-z0-9]$"), before.rlike(CUES),
                 before.rlike(r"[\p{L}0-9.]$"), after.rlike(r"[\p{L}0-9]")]
-    return spans.select("doc_id", "text_hash", "span", same.cast("double").alias("label"),
-                        (~F.exists("strict", lambda s: _overlaps(s, span))).alias("open"),
+    return spans.select("doc_id", "text_hash", "span",
+                        F.when(same, 1.0).when(~is_open, 0.0).alias("label"), is_open.alias("open"),
                         F.array(*[f.cast("double") for f in features]).alias("features"))
 
 
@@ -119,16 +124,16 @@ def select_proposals(proposals: DataFrame, lessons: int = LESSONS,
     """The open proposals that score above their kind's threshold.
 
     The trees learn from at most ``lessons`` proposals, drawn by hash; thresholds come from the
-    other proposals and equal numbers are held back for them. Without both checked and unchecked
-    proposals there is nothing to learn, and none is selected.
+    other proposals and equal numbers are held back for them. Open proposals count for neither.
+    Without both checked and ruled-out proposals there is nothing to learn, and none is selected.
     """
-    counts = proposals.agg(F.count("*"), F.count_if(F.col("label") == 1), F.count_if("open")).first()
+    counts = proposals.agg(F.count("label"), F.count_if(F.col("label") == 1), F.count_if("open")).first()
     if not counts[1] or counts[1] == counts[0] or not counts[2]:
         return proposals.limit(0)
     share = min(0.5, lessons / counts[0])
     draw = F.pmod(F.xxhash64("doc_id", "text_hash", "span.start"), F.lit(1_000_000)) / 1_000_000
     scored_by = proposals.withColumn("vector", array_to_vector("features")).withColumn("draw", draw)
-    learned = scored_by.where(F.col("draw") < share)
+    learned = scored_by.where(F.col("label").isNotNull() & (F.col("draw") < share))
     if learned.select("label").distinct().count() < 2:
         return proposals.limit(0)
     trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=3, seed=7) \
@@ -136,7 +141,7 @@ def select_proposals(proposals: DataFrame, lessons: int = LESSONS,
     scored = trees.transform(scored_by.where(F.col("open") | (F.col("draw") >= share))) \
         .withColumn("score", F.round(vector_to_array("probability")[1], 2))
     above = Window.partitionBy("kind").orderBy(F.desc("score"))
-    thresholds = (scored.where(F.col("draw") >= share).groupBy("span.kind", "score")
+    thresholds = (scored.where(F.col("label").isNotNull() & (F.col("draw") >= share)).groupBy("span.kind", "score")
                   .agg(F.sum("label").alias("right"), F.count("*").alias("all"))
                   .withColumn("precision", F.sum("right").over(above) / F.sum("all").over(above))
                   .where(F.col("precision") >= precision)

@@ -52,6 +52,17 @@ def test_redaction_joins_overlapping_spans(docs):
     assert find_personal_data(docs([])).count() == 0
 
 
+def test_national_phone_numbers_are_found(docs):
+    # Made-up numbers; cards with a wrong check sum and impossible addresses are no personal data.
+    rows = [(i, f"call me at +1 (555) {100 + i}-{4000 + i} today") for i in range(150)]
+    rows += [(200 + i, f"part {4111111111111112 + 10 * i} from 300.1.2.{i % 250}") for i in range(150)]
+    rows += [(400 + i, f"call me at (555) {300 + i}-{5000 + i} today") for i in range(20)]
+    found = find_personal_data(docs(rows)).where("doc_id >= 200").select(
+        "doc_id", redact(F.col("text"), F.col("spans")).alias("clean")).collect()
+    assert all("<phone>" in r.clean and "555" not in r.clean for r in found if r.doc_id >= 400)
+    assert all("<ip>" not in r.clean for r in found)
+
+
 def test_query_over_a_whole_table(spark, sf_medium):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_medium}/documents.parquet").collect()}
     rows = document_personal_data(spark, sf_medium).collect()
