@@ -49,15 +49,28 @@ def page_links(pages: DataFrame) -> DataFrame:
     """Edges ``url`` to ``target`` that make two addresses one page.
 
     They come from canonical links and refresh redirects in ``html`` and from the redirect of an
-    address to its plain form. Targets that start with ``/`` are completed with the page's host;
-    other relative targets are left out.
+    address to its plain form. Relative targets are completed with the page's host and path.
     """
+    def resolved(target: Column) -> Column:
+        """The path of ``target`` seen from the page's folder, without dot segments."""
+        steps = F.split(F.concat(F.regexp_replace(path(F.col("url")), "[^/]*$", ""),
+                                 F.regexp_extract(target, "^[^?#]*", 0)), "/")
+        walked = F.aggregate(
+            F.filter(steps, lambda step: step != "."), F.array().cast("array<string>"),
+            lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(
+                F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(step))))
+        joined = F.regexp_replace(F.array_join(walked, "/"), "^/*", "/")
+        return F.concat(F.when(target.startswith("?"), path(F.col("url"))).otherwise(joined),
+                        F.regexp_extract(target, "[?#].*$", 0))
+
     def absolute(target: Column) -> Column:
         scheme = F.regexp_extract("url", r"^[^:]*:", 0)
         return (F.when(target.contains("://"), target)
                 .when(target.startswith("//"), F.concat(scheme, target))
                 .when(target.startswith("/"), F.concat(scheme, F.lit("//"), host(F.col("url")),
-                                                       target)))
+                                                       target))
+                .when((target != "") & ~target.rlike("^(#|[A-Za-z][A-Za-z0-9+.-]*:)"),
+                      F.concat(scheme, F.lit("//"), host(F.col("url")), resolved(target))))
 
     targets = F.array(absolute(F.regexp_extract("html", CANONICAL_LINK, 1)),
                       absolute(F.regexp_extract("html", REFRESH, 1)), plain_url(F.col("url")))
@@ -101,7 +114,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = Non
     edges = page_links(pages)
     if links is not None:
         edges = edges.unionByName(links.select("url", "target"))
-    edges = keep(edges)
+    # A target redirects to its plain form like any other address.
+    plain = edges.where(F.instr("target", "://") > 0).select(
+        F.col("target").alias("url"), plain_url(F.col("target")).alias("target"))
+    edges = keep(edges.unionByName(plain.where("url <> target")).distinct())
     urls = pages.select("url").where("url is not null").union(edges.select("target")).distinct()
     decided = keep(rule_decisions(urls, rules).withColumn("node", F.xxhash64("url")))
     groups = connected_components(edges.select(F.xxhash64("url").alias("a"),
