@@ -1,45 +1,75 @@
-import random
+import math
 from collections import Counter
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tessera.llm.text_quality import (CLASSES, ORDER, count_grams, document_quality, grams,
-                                      judge_quality, kneser_ney, surprise_tables)
+from tessera.llm.text_quality import (CHARACTERS, ORDER, count_runs, judge_quality,
+                                      kneser_ney)
 
 
 def plain_model(texts):
     """Modified Kneser-Ney by its definition, one dictionary per order."""
-    levels = {ORDER: Counter(int(g) for t in texts for g in grams(t))}
+    padded = [" " * (ORDER - 1) + t + " " for t in texts]
+    levels = {ORDER: Counter(t[i:i + ORDER] for t in padded for i in range(len(t) - ORDER + 1))}
     for size in range(ORDER - 1, 0, -1):
-        levels[size] = Counter(g % CLASSES ** size for g in levels[size + 1])
+        levels[size] = Counter(run[1:] for run in levels[size + 1])
 
-    def probability(gram, size):
-        if not size:
-            return 1 / CLASSES
-        counts = levels[size]
+    def probability(run):
+        if not run:
+            return 1 / CHARACTERS
+        counts = levels[len(run)]
         n = [0, *[sum(c == k for c in counts.values()) for k in range(1, 5)]]
-        y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0
-        d = [0, *[max(0, k - (k + 1) * y * n[k + 1] / n[k]) if n[k] else 0 for k in (1, 2, 3)]]
-        after = {g: c for g, c in counts.items() if g // CLASSES == gram // CLASSES}
-        total = sum(after.values())
-        shorter = probability(gram % CLASSES ** (size - 1), size - 1)
-        if not total:
-            return shorter
-        own = counts.get(gram, 0)
-        return (own - d[min(own, 3)]) / total + sum(d[min(c, 3)] for c in after.values()) / total * shorter
+        d = [0, 0.5, 1, 1.5]
+        if all(n[1:]):
+            y = n[1] / (n[1] + 2 * n[2])
+            exact = [0, *[k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]]
+            d = exact if min(exact[1:]) > 0 else d
+        after = {r: c for r, c in counts.items() if r[:-1] == run[:-1]}
+        if not after:
+            return probability(run[1:])
+        own, total = counts.get(run, 0), sum(after.values())
+        return (own - d[min(own, 3)]) / total + sum(
+            d[min(c, 3)] for c in after.values()) / total * probability(run[1:])
 
     return probability
 
 
-def test_model_matches_definition_and_sums_to_one(docs):
-    texts = ["The cat sat. The hat!", "a tattered cat, 12 hats", "that is that"]  # made up
-    table = surprise_tables(kneser_ney(count_grams(docs(list(enumerate(texts))))))["en"]
-    exact = plain_model(texts)
-    some = [int(g) for t in texts for g in grams(t)][:30] + random.Random(1).sample(range(CLASSES ** ORDER), 30)
-    for gram in some:
-        assert np.exp(-table[gram]) == pytest.approx(max(exact(gram, ORDER), 1e-9), rel=1e-4)
-    assert np.exp(-table).reshape(-1, CLASSES).sum(1) == pytest.approx(1, abs=1e-3)
+# Made up for the test.
+TEXTS = ["The cat sat. The hat!", "a tattered cat, 12 hats", "that is that", "Кошка и шапка, кошка"]
+
+
+def test_model_matches_definition(docs):
+    counts = count_runs(docs(list(enumerate(TEXTS))).withColumn("half", F.lit("0")))
+    model = kneser_ney(counts.select(F.col("lang").alias("model"), "run", "count")).collect()
+    exact = plain_model(TEXTS)
+    assert {len(r.run) for r in model} == set(range(1, ORDER + 1))
+    for r in model:
+        assert math.exp(r.log_share) == pytest.approx(exact(r.run), rel=1e-6)
+
+
+@pytest.mark.parametrize("slots", [4, 1 << 20])
+def test_documents_meet_the_whole_model(docs, slots):
+    """However little of the model is sent to every task, perplexity follows its definition."""
+    new = ["The hat sat on that cat", "Шапка и кот", "zzz|zzz", ""]  # made up
+    frame = docs(list(enumerate(TEXTS + new)))
+    rows = judge_quality(frame, frame.where(F.col("doc_id") < len(TEXTS)).select("doc_id"), slots=slots)
+    exact = plain_model(TEXTS)
+    for r in rows.collect():
+        padded = " " * (ORDER - 1) + r.text + " "
+        runs = [padded[i:i + ORDER] for i in range(len(r.text) + 1)]
+        assert r.perplexity == pytest.approx(
+            math.exp(-sum(math.log(exact(run)) for run in runs) / len(runs)), rel=1e-4), r.text
+
+
+def test_junk_in_other_scripts(docs):
+    # Made up for the test.
+    good = [(i, "Съешь же ещё этих мягких французских булок, да выпей чаю. " * (1 + i % 5), "a", "ru")
+            for i in range(40)]
+    junk = [(50, "ъъщ ыыжэ йцщш ъэъ ююфц щщъ ыфъ жъжъ", "a", "ru")]
+    frame = docs(good + junk)
+    kept = {r.doc_id: r.keep for r in judge_quality(frame, frame.where("doc_id < 40")).collect()}
+    assert all(kept[i] for i in range(40)) and not kept[50]
 
 
 def test_odd_rows(docs):
@@ -60,7 +90,7 @@ def test_held_out_accuracy(spark, sf_medium):
     documents = spark.read.parquet(f"{sf_medium}/documents.parquet")
     labels = spark.read.parquet(f"{sf_medium}/labels.parquet").where("toxic = 0")
     learned = labels.where("quality = 1 and pmod(xxhash64(doc_id), 2) = 0").select("doc_id")
-    rows = judge_quality(documents, learned, 0.98).join(labels, "doc_id").join(learned, "doc_id", "left_anti")
+    rows = judge_quality(documents, learned).join(labels, "doc_id").join(learned, "doc_id", "left_anti")
     counts = {(r.quality, r.keep): r["count"] for r in rows.groupBy("quality", "keep").count().collect()}
     assert counts[1, True] > 0.9 * (counts[1, True] + counts.get((1, False), 0))
     assert counts[0, False] > 0.7 * (counts[0, False] + counts.get((0, True), 0))
