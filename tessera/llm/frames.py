@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import ensure_checkpoint_dir, shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -20,6 +22,17 @@ def keep(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """As ``keep``, but as compressed Parquet: for large tables, or if size statistics matter.
+
+    Column names must differ. Rows come back in any order and partitioning.
+    """
+    spark = frame.sparkSession
+    folder = f"{shared_dir(spark)}/kept/{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def small_side(frame: DataFrame, rows: int = 100_000) -> DataFrame:
     """Store ``frame`` and mark it for a broadcast join if it has at most ``rows`` rows.
 
