@@ -28,7 +28,7 @@ LONGEST = 4
 #: Places in the table of pair counts; one bit of each is sent to every task (8 MB).
 PLACES = 1 << 26
 #: Bytes of text that are counted at a time.
-PORTION = 16_000_000
+PORTION = 4_000_000
 #: Marks the ends of pieces: no word can hold it.
 END = b"."
 _TO_END = bytes(ord(END) if chr(i) in ".,;:!?\n\v\f\r" else i for i in range(256))
