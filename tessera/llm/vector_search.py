@@ -146,13 +146,17 @@ def nearest_vectors(frame: DataFrame, queries: DataFrame, best: int = 20, id_col
     usual = max(sample, key=lambda width: (sum(map(len, sample[width])), width))
     codes = learn_codes(np.concatenate(sample[usual]), count, best)
 
-    # Every block of queries goes to every group of shards.
-    groups = -(-count // SHARD)
-    shards = store(vector_blocks(named[0], "id", "vector", SHARD).where(F.col("width") == usual)
-                   .withColumn("group", F.pmod(F.monotonically_increasing_id(), F.lit(groups))))
+    # Every block of queries goes to every group of shards, each a task of its own. Groups hold
+    # full shards, but there are enough of them to keep all cores busy.
+    shards = store(vector_blocks(named[0], "id", "vector", SHARD).where(F.col("width") == usual))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    groups = max(1, -(-count // SHARD), min(shards.count(), cores))
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    shards = shards.withColumn("group", F.pmod(F.spark_partition_id() + within, F.lit(groups))) \
+        .repartition(groups, "group")
     asked = vector_blocks(named[1].distinct(), "id", "vector", QUERIES).where(F.col("width") == usual) \
         .select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
-                F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
+                F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).cast("long").alias("group"))
 
     def answer(shard: Shard, ids: np.ndarray, vectors: np.ndarray) -> Iterator[pd.DataFrame]:
         rows = [(query, *shard.nearest(query, vector, code, best))
