@@ -156,7 +156,7 @@ def nearest_vectors(frame: DataFrame, queries: DataFrame, best: int = 20, id_col
         .repartition(groups, "group")
     asked = vector_blocks(named[1].distinct(), "id", "vector", QUERIES).where(F.col("width") == usual) \
         .select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
-                F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).cast("long").alias("group"))
+                F.explode(F.expr(f"sequence(0L, {groups - 1}L)")).alias("group"))
 
     def answer(shard: Shard, ids: np.ndarray, vectors: np.ndarray) -> Iterator[pd.DataFrame]:
         rows = [(query, *shard.nearest(query, vector, code, best))
