@@ -7,7 +7,7 @@ from tessera.functions.columns import (
     expand_array,
     finite_or_null,
     format_stat,
-    null_flag,
+    parse_day,
     parse_decimal,
     parse_float,
     safe_rate,
@@ -23,7 +23,7 @@ __all__ = [
     "expand_array",
     "finite_or_null",
     "format_stat",
-    "null_flag",
+    "parse_day",
     "parse_decimal",
     "parse_float",
     "safe_rate",

@@ -47,9 +47,11 @@ def parse_float(c: Column | str, target: str = "float") -> Column:
     return _guarded(c, target)
 
 
-def null_flag(c: Column | str) -> Column:
-    """1 when the value is NULL, otherwise 0."""
-    return F.when(_col(c).isNull(), 1).otherwise(0)
+def parse_day(c: Column | str) -> Column:
+    """The date of text written ``YYYYMMDDT000000`` or ``YYYY-MM-DD``; anything else gives NULL."""
+    text = _col(c)
+    dashed = F.regexp_replace(text, r"\A([0-9]{4})([0-9]{2})([0-9]{2})T000000\z", "$1-$2-$3")
+    return F.when(dashed.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), dashed.try_cast("date"))
 
 
 def finite_or_null(c: Column | str) -> Column:
