@@ -18,7 +18,6 @@ from tessera.operators.classification import (
     forest,
     forest_grid,
     logistic,
-    logistic_grid,
     scored_probability,
     spread,
 )
@@ -38,6 +37,7 @@ from tessera.operators.features import (
     scale_factor_table,
     scale_factors,
 )
+from tessera.operators.logistic_models import fit_logistic_models, held_out_auc, pack_rows
 from tessera.operators.profile import (
     column_bounds,
     column_report,
@@ -300,42 +300,56 @@ def patient_logistic_fit(spark: SparkSession, data_dir: str, reg_param: float =
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 
-class _Tuned:
-    """Cross-validation results of one model family on the shared split."""
+class _TunedForest:
+    """Cross-validation results of random forests on the shared split."""
 
-    def __init__(self, rows: DataFrame, family: str, parallelism: int = 4):
-        self.rows = rows
+    def __init__(self, rows: DataFrame, parallelism: int = 4):
         train = rows.filter(F.col("split_name") == "train")
-        self.train = train
         self.validation = rows.filter(F.col("split_name") == "validation")
-        if family == "logistic":
-            est = logistic("features", LABEL)
-            self.grid = logistic_grid(est, LOGISTIC_REG_PARAMS)
-        else:
-            est = forest("features", LABEL, seed=SEED)
-            self.grid = forest_grid(est, FOREST_TREES, FOREST_DEPTHS)
-        self.estimator = est
-        self.cv = cross_validate(train, est, self.grid, LABEL, "fold", NUM_FOLDS, parallelism)
+        estimator = forest("features", LABEL, seed=SEED)
+        self.grid = forest_grid(estimator, FOREST_TREES, FOREST_DEPTHS)
+        self.cv = cross_validate(train, estimator, self.grid, LABEL, "fold", NUM_FOLDS, parallelism)
         self.best = self.cv.bestModel
 
     def settings(self) -> list[tuple]:
-        out = []
-        for i, (params, auc) in enumerate(zip(self.grid, self.cv.avgMetrics), start=1):
-            values = {p.name: v for p, v in params.items()}
-            out.append((i, values, float(auc)))
-        return out
+        return [(i, {p.name: v for p, v in params.items()}, float(auc))
+                for i, (params, auc) in enumerate(zip(self.grid, self.cv.avgMetrics), start=1)]
 
     def validation_scores(self) -> DataFrame:
         return scored_probability(self.best, self.validation, ["record_id", LABEL])
 
+
+class _TunedLogistic:
+    """Cross-validation results of logistic regression; all folds and penalties are fitted together."""
+
+    def __init__(self, rows: DataFrame):
+        self.train = rows.filter(F.col("split_name") == "train")
+        self.validation = rows.filter(F.col("split_name") == "validation")
+        blocks = pack_rows(self.train, "features", LABEL, "fold")
+        held_out = [(reg_param, fold) for reg_param in LOGISTIC_REG_PARAMS for fold in range(NUM_FOLDS)]
+        models = fit_logistic_models(blocks, held_out + [(reg_param, None) for reg_param in LOGISTIC_REG_PARAMS])
+        aucs = held_out_auc(blocks, models[:len(held_out)])
+        self.mean_aucs = [sum(aucs[i:i + NUM_FOLDS]) / NUM_FOLDS for i in range(0, len(aucs), NUM_FOLDS)]
+        # The first of the best settings.
+        self.best = models[len(held_out) + self.mean_aucs.index(max(self.mean_aucs))]
+
+    def settings(self) -> list[tuple]:
+        return [(i, {"regParam": reg_param}, auc)
+                for i, (reg_param, auc) in enumerate(zip(LOGISTIC_REG_PARAMS, self.mean_aucs), start=1)]
+
+    def _scores(self, rows: DataFrame) -> DataFrame:
+        return rows.select("record_id", LABEL, self.best.probability("features").alias("probability_1")) \
+            .withColumn("prediction", (F.col("probability_1") > 0.5).cast("double"))
+
+    def validation_scores(self) -> DataFrame:
+        return self._scores(self.validation)
+
     def training_scores(self) -> DataFrame:
-        return scored_probability(self.best, self.train, ["record_id", LABEL])
+        return self._scores(self.train)
 
 
-def _tuned(spark: SparkSession, data_dir: str, family: str) -> _Tuned:
-    # The prepared rows are checkpointed; the cross-validator caches each fold's training and
-    # validation rows only while that fold's settings are fitted.
-    return _Tuned(model_rows(spark, data_dir), family)
+def _tuned(spark: SparkSession, data_dir: str, family: str) -> _TunedForest | _TunedLogistic:
+    return (_TunedLogistic if family == "logistic" else _TunedForest)(model_rows(spark, data_dir))
 
 
 def patient_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,13 +401,11 @@ def patient_missing_diagnosis_job(spark: SparkSession, data_dir: str) -> DataFra
     rows = _prepare(complete.select("record_id", LABEL, *scale_columns(complete, factors)), train_fraction=1.0)
     weights = []
     if not rows.isEmpty():
-        tuned = _Tuned(rows, "logistic")
+        tuned = _TunedLogistic(rows)
         results = [(float(v["regParam"]), auc) for _, v, auc in tuned.settings()]
         replace_table(spark.createDataFrame(results, "reg_param double, mean_auc double"), "diagnosis_cv_results")
-        reg_param = float(tuned.best.getRegParam())
-        model = logistic("features", LABEL, reg_param, max_iter=500, tol=1e-10).fit(rows)
-        weights = [(f, float(w) * factors[f][1]) for f, w in zip(MODEL_FEATURES, model.coefficients.toArray())]
-        weights += [("intercept", float(model.intercept)), ("reg_param", reg_param)]
+        weights = [(f, float(w) * factors[f][1]) for f, w in zip(MODEL_FEATURES, tuned.best.coefficients)]
+        weights += [("intercept", tuned.best.intercept), ("reg_param", tuned.best.reg_param)]
     stored = replace_table(spark.createDataFrame(weights, "term string, value double"), "diagnosis_model")
     return score_diagnosis(coded.where(F.col(LABEL).isNull()), stored)
 
@@ -449,7 +461,7 @@ def patient_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = patient_feature_table_job(spark, data_dir)
     rows = _prepare(table)
-    tuned = {"logistic_regression": _Tuned(rows, "logistic"), "random_forest": _Tuned(rows, "forest")}
+    tuned = {"logistic_regression": _TunedLogistic(rows), "random_forest": _TunedForest(rows)}
     cv_rows = [(name, i, str(v), auc) for name, t in tuned.items() for i, v, auc in t.settings()]
     replace_table(spark.createDataFrame(cv_rows, "model string, setting int, params string, mean_auc double"),
                   "classifier_cv_results")

@@ -110,6 +110,21 @@ def test_logistic_fit_is_the_penalised_optimum(spark, sf_medium):
         assert got[name] == pytest.approx(beta[j + 1], abs=1e-4)
 
 
+def test_mean_auc_is_that_of_the_five_folds(spark, sf_medium):
+    rows = P.patient_feature_table_job(spark, sf_medium).join(
+        P.patient_cv_folds(spark, sf_medium).distinct(), "record_id").toPandas()
+    x, y, fold = rows[P.SCALED_FEATURES].to_numpy(float), rows[P.LABEL].to_numpy(float), rows["fold"].to_numpy()
+    for result in P.patient_logistic_cv(spark, sf_medium).collect():
+        aucs = []
+        for held_out in range(5):
+            own = fold != held_out
+            spread = x[own].std(axis=0, ddof=1)
+            score = x[~own] / spread @ _newton(x[own] / spread, y[own], result.reg_param)[1:]
+            pos, neg = score[y[~own] == 1], score[y[~own] == 0]
+            aucs.append(np.mean((pos[:, None] > neg) + (pos[:, None] == neg) / 2))
+        assert result.mean_auc == pytest.approx(np.mean(aucs), abs=1e-6)
+
+
 def test_classifier_laws(spark, sf_small):
     lr_cv = P.patient_logistic_cv(spark, sf_small).orderBy("setting").collect()
     assert [r.reg_param for r in lr_cv] == [0.01, 0.1, 0.5]
