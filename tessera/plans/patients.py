@@ -21,6 +21,7 @@ from tessera.operators.classification import (
     scored_probability,
     spread,
 )
+from tessera.operators.completion import complete_values, fit_joint_normal
 from tessera.operators.evaluation import (
     auc_roc,
     best_f1_threshold,
@@ -121,6 +122,22 @@ def patient_clean_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Profiling of raw records ---------------------------------------------------------------
 
+def patient_missing_measures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete profiles: missing measures become the values to expect from the patient's others.
+
+    Means and covariances of the 19 measures are estimated from every present value, incomplete
+    profiles included, and stored in ``patient_measure_model`` (one row per measure). Copies of a
+    record count once. Replaces ``patient_measures`` with one row per ``record_id``.
+    """
+    records = replace_table(patient_records(spark, data_dir).select("record_id", *DISTRIBUTION_COLUMNS)
+                            .dropDuplicates(["record_id"]), "patient_measures_as_delivered")
+    model = fit_joint_normal(records, DISTRIBUTION_COLUMNS)
+    replace_table(spark.createDataFrame(
+        [(c, float(m), row.tolist()) for c, m, row in zip(model.columns, model.mean, model.covariance)],
+        "column_name string, mean double, covariances array<double>"), "patient_measure_model")
+    return replace_table(complete_values(records, model, ["record_id"]), "patient_measures")
+
+
 def patient_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULLs in the 26 modelled columns from one pass, largest count first."""
     return null_counts(patient_records(spark, data_dir), MODELLED_COLUMNS)
