@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,25 @@ def small_side(frame: DataFrame, rows: int = 100_000) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= rows else stored
 
 
+def frequent_places(counts: DataFrame, least: int, places: int) -> np.ndarray:
+    """One bit for each ``place`` below ``places`` whose ``count`` sums to ``least`` or more.
+
+    With keys hashed to places, it tells most rare keys from frequent ones in a fixed amount of
+    memory: a key without its bit is certainly rare.
+    """
+    bits = counts.groupBy("place").agg(F.sum("count").alias("count")).where(F.col("count") >= least) \
+        .groupBy(F.expr("place div 32768").alias("part")) \
+        .agg(F.expr("bitmap_construct_agg(place % 32768)").alias("bits"))
+    result = np.zeros((max(1, places >> 15), 4096), np.uint8)
+    for row in bits.toLocalIterator():
+        result[row.part] = np.frombuffer(row.bits, np.uint8)
+    return result.ravel()
+
+
+def has_bit(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label the nodes of an undirected graph with the smallest node they can reach.
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import store, table
+from tessera.llm.frames import frequent_places, has_bit, store, table
 
 LONGEST = 4
 #: Places in the table of pair counts; one bit of each is sent to every task (8 MB).
@@ -76,7 +76,7 @@ def pair_places(lang: str, coded: np.ndarray, words: list[bytes], places: int) -
     return (mixed >> np.uint64(64 - (places.bit_length() - 1))).astype(np.int64)
 
 
-def frequent_places(texts: DataFrame, least: int, places: int, portion: int) -> np.ndarray:
+def frequent_pairs(texts: DataFrame, least: int, places: int, portion: int) -> np.ndarray:
     """One bit for each place in which pairs occur at least ``least`` times."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, coded, words in portions(batches, portion):
@@ -85,25 +85,17 @@ def frequent_places(texts: DataFrame, least: int, places: int, portion: int) ->
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.astype(np.int32)), pa.array(counts)], names=["place", "count"])
 
-    bits = texts.mapInArrow(count, "place int, count long").groupBy("place").agg(
-        F.sum("count").alias("count")).where(F.col("count") >= least) \
-        .groupBy(F.expr("place div 32768").alias("part")) \
-        .agg(F.expr("bitmap_construct_agg(place % 32768)").alias("bits"))
-    result = np.zeros((max(1, places >> 15), 4096), np.uint8)
-    for row in bits.toLocalIterator():
-        result[row.part] = np.frombuffer(row.bits, np.uint8)
-    return result.ravel()
+    return frequent_places(texts.mapInArrow(count, "place int, count long"), least, places)
 
 
 def count_windows(texts: DataFrame, least: int, places: int = PLACES,
                   portion: int = PORTION) -> DataFrame:
     """``lang, size, phrase, count`` of the windows that open at every word."""
-    frequent = texts.sparkSession.sparkContext.broadcast(frequent_places(texts, least, places, portion))
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least, places, portion))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, coded, words in portions(batches, portion):
-            at = pair_places(lang, coded, words, places)
-            joined = (frequent.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+            joined = has_bit(frequent.value, pair_places(lang, coded, words, places))
             joined &= (coded[:-1] > 0) & (coded[1:] > 0)
             starts = np.flatnonzero(coded)
             sizes, open_ = np.ones(len(starts), np.int64), np.ones(len(starts), bool)

@@ -26,10 +26,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import connected_components, keep, small_side, table
+from tessera.llm.frames import connected_components, frequent_places, has_bit, small_side, store, table
 
 #: Rows of the matrix that one task multiplies with as many others.
 TILE = 3000
+#: Places by which shingles that occur once are recognised; one bit of each is sent to every task.
+PLACES = 1 << 28
 
 
 @dataclass(frozen=True)
@@ -79,18 +81,42 @@ def node_hash(row: bytes) -> int:
     return xxhash.xxh3_64_intdigest(row) - (1 << 63)
 
 
+def shingle_places(hashes: np.ndarray) -> np.ndarray:
+    # The low bits: shingles are chosen by their high ones.
+    return (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+
+
+def repeated_places(documents: DataFrame, similarity: Similarity) -> np.ndarray:
+    """One bit for each place that more than one of all first shingles falls on."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_hashes(text.as_py(), similarity.words) for text in batch.column(0)]
+            firsts = [own[:similarity.first(len(own))] for own in sets if similarity.linkable(len(own))]
+            found, counts = np.unique(shingle_places(np.concatenate(firsts or [np.empty(0, np.uint64)])),
+                                      return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts)],
+                                             names=["place", "count"])
+
+    return frequent_places(documents.select("text").mapInArrow(place, "place int, count long"), 2, PLACES)
+
+
 def shingle_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document: id, set size, hash of the set (``node``) and its first shingles."""
+    """Per document: id, set size, hash of the set (``node``) and its first shingles.
+
+    First shingles that certainly occur nowhere else are left out.
+    """
+    repeated = documents.sparkSession.sparkContext.broadcast(repeated_places(documents, similarity))
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, firsts = [], [], []
             for text in batch.column(1):
                 hashes = shingle_hashes(text.as_py(), similarity.words)
                 size = len(hashes)
+                first = hashes[:similarity.first(size) if similarity.linkable(size) else 0]
                 sizes.append(size)
                 nodes.append(node_hash(hashes.tobytes()) if size else None)
-                firsts.append(hashes[:similarity.first(size)].view(np.int64)
-                              if similarity.linkable(size) else [])
+                firsts.append(first[has_bit(repeated.value, shingle_places(first))].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()),
                  pa.array(nodes, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
@@ -107,13 +133,13 @@ def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
     smallest = f"((size * {similarity.percent} + 99) div 100)"
     least = F.expr(f"{smallest} * {100 - similarity.percent} div 100 * 2 div 3 "
                    f"+ least({smallest} div 4, 8) + 1")
-    rows = sets.where("node is not null").groupBy("node", "size").agg(F.first("first").alias("first"))
+    rows = sets.where(F.col("node").isNotNull() & (F.size("first") >= least)).groupBy("node", "size").agg(F.first("first").alias("first"))
     entries = rows.select("node", "size", F.explode("first").alias("shingle"))
     count = None
     while True:
         # Sets that drop out take their shingles with them, which can leave others with too few.
         shared = entries.groupBy("shingle").agg(F.count("*").alias("rows")).where("rows > 1")
-        found = keep(entries.join(shared, "shingle").groupBy("node", "size")
+        found = store(entries.join(shared, "shingle").groupBy("node", "size")
                      .agg(F.sort_array(F.collect_list(F.struct("rows", "shingle"))).alias("found"))
                      .where(F.size("found") >= least))
         before, count = count, found.count()
@@ -121,7 +147,7 @@ def _blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
             break
         entries = found.select("node", "size", F.explode("found.shingle").alias("shingle"))
     # A linked set shares at least `least` of these, so one of its rarest count - least + 1.
-    rare = keep(found.select("node", F.explode(F.slice(
+    rare = store(found.select("node", F.explode(F.slice(
         "found", F.lit(1), (F.size("found") - least + 1).cast("int"))).alias("found"))
         .select("node", "found.shingle"))
     hubs = rare.groupBy("shingle").agg(F.min("node").alias("hub"), F.count("*").alias("rows"))
@@ -212,8 +238,8 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     texts and texts without words have no shingles and are linked with nothing. There is one row
     for each input row; rows that share an id keep their own groups. An empty table stays empty.
     """
-    sets = keep(shingle_sets(documents, similarity))
-    blocks = keep(_blocks(sets, similarity))
+    sets = store(shingle_sets(documents, similarity))
+    blocks = store(_blocks(sets, similarity))
     chosen = (sets.join(blocks.select("node"), "node", "left_semi")
               .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     chosen = small_side(chosen.withColumnRenamed("doc_id", "chosen_id"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tessera.llm.frames import keep, small_side, table
+from tessera.llm.frames import small_side, store, table
 
 ORDER = 4
 #: Unseen characters share what the model leaves to them evenly among so many.
@@ -109,13 +109,13 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     last character after the others), ``log_left`` (the weight that the others leave to shorter
     runs) and ``log_shorter`` (``log_share`` of the run without its first character).
     """
-    level = keep(counts)
+    level = store(counts)
     levels = level.withColumn("size", F.lit(ORDER))
     for size in range(ORDER - 1, 0, -1):
         level = level.groupBy("model", F.expr("substring(run, 2)").alias("run")) \
             .agg(F.count("*").alias("count"))
         levels = levels.unionByName(level.withColumn("size", F.lit(size)))
-    levels = keep(levels)
+    levels = store(levels)
     n = [None, *[F.count_if(F.col("count") == k).cast("double") for k in range(1, 5)]]
     ratio = F.try_divide(n[1], n[1] + 2 * n[2])
     exact = [k - (k + 1) * ratio * F.try_divide(n[k + 1], n[k]) for k in (1, 2, 3)]
@@ -128,7 +128,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
         .otherwise(F.col("d3"))).withColumn("context", F.expr("left(run, size - 1)"))
     contexts = discounted.groupBy("model", "size", "context").agg(
         F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("left_over"))
-    shares = keep(discounted.join(contexts, ["model", "size", "context"]).select(
+    shares = store(discounted.join(contexts, ["model", "size", "context"]).select(
         "model", "size", "run", "count", "left_over",
         ((F.col("count") - F.col("discount")) / F.col("total")).alias("share")))
     done, shorter = None, None
@@ -138,7 +138,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
             else rows.withColumn("rest", F.expr("substring(run, 2)")).join(
                 shorter.select("model", F.col("run").alias("rest"),
                                F.col("log_share").alias("log_shorter")), ["model", "rest"])
-        shorter = keep(rows.select(
+        shorter = store(rows.select(
             "model", "size", "run", "count", F.log("left_over").alias("log_left"), "log_shorter",
             F.log(F.col("share") + F.col("left_over") * F.exp("log_shorter")).alias("log_share")))
         done = shorter if done is None else done.unionByName(shorter)
@@ -167,8 +167,8 @@ def split_entries(entries: DataFrame, slots: int) -> tuple[tuple[np.ndarray, ...
 
     The arrays hold each slot's key, its value, and whether the table has entries of the slot.
     """
-    entries = keep(entries.withColumn("slot", F.col("key").bitwiseAND(F.lit(slots - 1))))
-    used = keep(entries.groupBy("slot").agg(
+    entries = store(entries.withColumn("slot", F.col("key").bitwiseAND(F.lit(slots - 1))))
+    used = store(entries.groupBy("slot").agg(
         F.max(F.struct("count", "key", "whole")).alias("top"), (F.count("*") > 1).alias("more"))
         .select("slot", "top.key", "top.whole", "more"))
 
@@ -235,7 +235,7 @@ def measure(texts: DataFrame, entries: DataFrame, slots: int = SLOTS) -> DataFra
             yield pd.DataFrame(rows, columns=["total", "runs", "variety", "wanted", "times"]).assign(
                 model=batch["model"].to_numpy(), text_key=batch["text_key"].to_numpy())
 
-    known = keep(texts.select("model", "text_key", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+    known = store(texts.select("model", "text_key", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
         read_all, "total double, runs long, variety double, wanted array<long>, times array<long>, "
                   "model string, text_key long"))
     asked = known.where(F.size("wanted") > 0).dropDuplicates(["model", "text_key"]).select(
@@ -275,7 +275,7 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     taught = known.select(F.concat("half", F.lit(":"), "lang").alias("model"), "text_key", "text")
     every = documents.select(F.concat(F.lit(":"), "judged_by").alias("model"),
                              F.col("judged_text").alias("text_key"), "text")
-    measured = keep(measure(every.unionByName(taught), model_entries(kneser_ney(lessons)), slots))
+    measured = store(measure(every.unionByName(taught), model_entries(kneser_ney(lessons)), slots))
     thresholds = small_side(
         known.select("lang", "text_key", F.concat("half", F.lit(":"), "lang").alias("model"))
         .join(measured, ["model", "text_key"]).groupBy("lang").agg(
