@@ -31,7 +31,7 @@ from tessera.llm.frames import connected_components, frequent_places, has_bit, s
 #: Rows of the matrix that one task multiplies with as many others.
 TILE = 3000
 #: Places by which shingles that occur once are recognised; one bit of each is sent to every task.
-PLACES = 1 << 28
+PLACES = 1 << 26
 
 
 @dataclass(frozen=True)
