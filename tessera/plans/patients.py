@@ -38,6 +38,7 @@ from tessera.operators.features import (
     scale_factor_table,
     scale_factors,
 )
+from tessera.operators.linking import link_records
 from tessera.operators.logistic_models import fit_logistic_models, held_out_auc, pack_rows
 from tessera.operators.profile import (
     column_bounds,
@@ -122,6 +123,24 @@ def patient_clean_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Profiling of raw records ---------------------------------------------------------------
 
+def patient_person_link_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find people entered under several record numbers, even where some values differ.
+
+    Records match if at least 20 of the 26 modelled columns agree, whatever the spelling. Records
+    joined by a chain of matches are one person, named by the lowest ``record_id``. Replaces the table
+    ``patient_persons``.
+    """
+    records = patient_records(spark, data_dir).dropDuplicates(["record_id"])
+    compared = records.select("record_id", *[
+        unify_spelling(F.col(c)).alias(c) if c in CATEGORICAL else
+        F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in MODELLED_COLUMNS])
+    compared = replace_table(compared, "patient_records_compared")
+    persons = link_records(compared, "record_id", MODELLED_COLUMNS, 20).withColumnRenamed("first_key", "person_id")
+    sizes = persons.groupBy("person_id").agg(F.count("*").alias("n_records"))
+    return replace_table(persons.join(sizes, "person_id").select("record_id", "person_id", "n_records"),
+                         "patient_persons")
+
+
 def patient_missing_measures_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete profiles: missing measures become the values to expect from the patient's others.
 
