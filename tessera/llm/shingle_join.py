@@ -26,7 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import connected_components, frequent_places, has_bit, small_side, store, table
+from tessera.llm.frames import frequent_places, has_bit, small_side, store, table
+from tessera.operators.graphs import connected_components
 
 #: Rows of the matrix that one task multiplies with as many others.
 TILE = 3000
