@@ -17,9 +17,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from tessera import streaming
-from tessera.plans import houses, orders, patients, scores
+from tessera.plans import houses, market, orders, patients, score_comparison, scores
 
-_MODULES = (houses, patients, scores, orders, streaming)
+_MODULES = (houses, market, patients, scores, score_comparison, orders, streaming)
 
 
 def _jobs() -> dict:
