@@ -3,7 +3,8 @@
 Every document is tokenized, closed with an end mark and cut into pieces whose lengths are
 powers of two: as many pieces of the full sequence length as fit, then the binary digits of the
 rest. Each piece is a sequence of its own, so no sequence crosses a document and none of them
-needs padding. Training reads batches of equal length by the ``length`` column.
+needs padding. Pieces of equal length lie together in every task's output, so that training reads
+batches of one length as they come, or one length alone by the ``length`` column.
 """
 
 from __future__ import annotations
@@ -43,7 +44,11 @@ class RunIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        self.marks = [token.content.encode().lower()
+                      for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Folding case can make a mark out of plain text, so runs never give marks.
+        self.run_tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.run_tokenizer.encode_special_tokens = True
 
     def __missing__(self, run: bytes) -> bytes:
         # The tokenizer separates words, digits and signs, and these repeat more often than runs.
@@ -51,16 +56,26 @@ class RunIds(dict):
         if len(parts) > 1:
             ids = b"".join(map(self.__getitem__, parts))
         else:
-            coded = self.tokenizer.encode_batch_fast([run.decode()], add_special_tokens=False)
-            ids = np.array(coded[0].ids, "<u4").tobytes()
+            ids = _encode(self.run_tokenizer, run.decode())
         self[run] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of a text; NULL counts as empty."""
+        """The ids of a text; NULL counts as empty.
+
+        Texts that may hold a mark of the tokenizer, such as its end of text, are encoded whole.
+        """
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, (text or "").encode().lower().split()))
+        folded = (text or "").encode().lower()
+        if any(mark in folded for mark in self.marks):
+            return _encode(self.tokenizer, text)
+        return b"".join(map(self.__getitem__, folded.split()))
+
+
+def _encode(tokenizer, text: str) -> bytes:
+    coded = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(coded[0].ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -85,7 +100,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, id_column: str = "
     the piece), ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens`` (with the end
     mark), ``sequence_id`` and ``offset`` (always 0). An empty or NULL text gives one piece that
     holds the end mark; repeated rows are packed once each; an empty table gives no rows; other
-    columns are not read. Work is done row by row where the documents lie: nothing is shuffled.
+    columns are not read. Documents are cut where they lie, and each task sorts its own pieces by
+    length, longest first: every length is spread over all tasks, and nothing is shuffled.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
@@ -115,7 +131,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, id_column: str = "
                     names=["id", "start", "length", "ids", "doc_tokens"])
 
     pieces = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
-        .mapInArrow(cut, f"id {id_type}, start long, length long, ids binary, doc_tokens long")
+        .mapInArrow(cut, f"id {id_type}, start long, length long, ids binary, doc_tokens long") \
+        .sortWithinPartitions(F.desc("length"))
     return pieces.select(F.col("id").alias(id_column), "start", "length", "ids", "doc_tokens",
                          F.monotonically_increasing_id().alias("sequence_id"),
                          F.lit(0).cast("long").alias("offset"))

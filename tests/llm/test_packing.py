@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm.packing import binary_lengths, pack_documents
@@ -9,12 +10,11 @@ from tessera.llm.packing import binary_lengths, pack_documents
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made up for the test: case, accents, punctuation, odd spaces, control and joining characters.
 TEXTS = ["", None, "The cat's  Hat,\n\tsat... on-it!", "Ünï cödé　ß ΣΑΣ İx Áb 12a3",
-         "a\x1cb c\x85d   è", "<|endoftext|> x", "word " * 5000, "x" * 3000, "  lead and trail  "]
+         "a\x1cb c\x85d   è", "<|endoftext|> x", "<|EndOfText|>", "no<|startoftext|>W  <|endoftext|>", "word " * 5000, "x" * 3000, "  lead and trail  "]
 
 
 def test_pieces_put_together_are_the_whole_encoding(docs):
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(docs([(i, t) for i, t in enumerate(TEXTS)]).withColumnRenamed(
         "lang", "length"), PATH).orderBy("doc_id", "start").collect()
     for i, text in enumerate(TEXTS):
@@ -29,6 +29,14 @@ def test_pieces_put_together_are_the_whole_encoding(docs):
     assert len({r.sequence_id for r in rows}) == len(rows)
 
 
+def test_pieces_of_equal_length_lie_together(docs):
+    packed = pack_documents(docs([(i, "word " * (37 * i % 5000)) for i in range(300)]).repartition(3), PATH)
+    rows = packed.withColumn("task", F.spark_partition_id()).orderBy("sequence_id").collect()
+    for task in {r.task for r in rows}:
+        lengths = [r.length for r in rows if r.task == task]
+        assert lengths == sorted(lengths, reverse=True) and lengths[0] == 2048
+
+
 def test_repeated_rows_and_empty_table(docs):
     assert pack_documents(docs([(1, "a b"), (1, "a b")]), PATH).count() == 4
     assert pack_documents(docs([]), PATH).count() == 0
