@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,10 @@ from tessera.llm.frames import table
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: Longest run of white space that the tokenizer is given at once; it fails at a million.
+LONGEST_SPACE = 500_000
+LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONGEST_SPACE + 2},}}")
+
 
 def load_encoding(ranks_path: str):
     """A byte-level tokenizer from a file of base64 tokens and ranks, and its tokens' lengths."""
@@ -34,6 +39,17 @@ def load_encoding(ranks_path: str):
                              special_tokens={}), lengths
 
 
+def encode(encoding, text: str) -> np.ndarray:
+    """The ids of a text; white space beyond ``LONGEST_SPACE`` characters is encoded in parts."""
+    cuts = [0]
+    if len(text) > LONGEST_SPACE:
+        # Two characters stay behind each cut, as the last one can belong to the next word.
+        for run in LONG_SPACE.finditer(text):
+            cuts += range(run.start() + LONGEST_SPACE, run.end() - 1, LONGEST_SPACE)
+    return np.concatenate([encoding.encode_to_numpy(text[start:end], disallowed_special=())
+                           for start, end in zip(cuts, cuts[1:] + [len(text)])])
+
+
 def tokens_per_section(token_ends: np.ndarray, section_ends: np.ndarray) -> np.ndarray:
     """How many tokens fall to each section, given where tokens and sections end.
 
@@ -58,7 +74,7 @@ def count_section_tokens(documents: DataFrame, ranks_path: str, id_column: str =
 
     A line includes its line break. Returns the id column, ``section`` (from 0), ``start`` and
     ``end`` (characters, end exclusive) and ``tokens``; the counts of a document add up to its
-    token count. A NULL or empty text has one empty section without tokens. Repeated rows are
+    token count. Runs of white space above half a million characters are encoded in parts. A NULL or empty text has one empty section without tokens. Repeated rows are
     counted once each; an empty table gives no rows; other columns are not read.
     """
     id_type = documents.schema[id_column].dataType.simpleString()
@@ -76,7 +92,7 @@ def count_section_tokens(documents: DataFrame, ranks_path: str, id_column: str =
                         lines.pop()
                     chars = np.cumsum([len(line) for line in lines])
                     bounds = np.cumsum([len(line.encode()) for line in lines])
-                    ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+                    ids = encode(encoding, text or "")
                     rows.append(np.full(len(lines), row))
                     numbers.append(np.arange(len(lines)))
                     starts.append(np.concatenate([[0], chars[:-1]]))
