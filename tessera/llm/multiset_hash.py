@@ -1,10 +1,11 @@
 """Fingerprints of documents that add up over their passages.
 
-A passage is hashed to a vector of 64 zeros and ones; a document's fingerprint is the sum of its
-passages' vectors, each lane modulo a power of two. The order of passages does not matter, and
+A passage is hashed to a vector of 64 zeros and ones and eight numbers of 32 bits; a document's
+fingerprint is the sum of its passages' vectors. The order of passages does not matter, and
 passages are inserted or deleted by adding or subtracting their vectors. Lanes of passages that
-two documents share cancel out, so the squared difference of two fingerprints estimates how many
-passages they do not share.
+two documents share cancel out, so the squared difference of the 64 narrow lanes estimates how many
+passages they do not share. The eight wide lanes, from hashes of their own, tell different
+documents apart: passages repeated any number of times change them, as they never wrap around.
 """
 
 from __future__ import annotations
@@ -16,47 +17,58 @@ from tessera.llm.frames import keep, table
 
 #: A passage ends before the first character that follows a line break or punctuation.
 PASSAGE_END = r"(?<=[\n.,;:!?|#$%&*] ?)(?![\s.,;:!?|#$%&*])"
-#: Each 64-bit word of a fingerprint holds two lanes of 32 bits, so no sum can carry over.
+#: Each of these 64-bit words holds two narrow lanes of 32 bits, so no sum can carry over.
 WORDS = 32
+#: Hashes that give two wide lanes each. A wide lane has a 64-bit word for itself.
+WIDE_HASHES = 4
 _PAIR = (1 << 32) | 1
 
 
-def passage_words(passage: Column) -> list[Column]:
-    """The vector of one passage: bits k and k + 32 of its hash are the lanes of word k."""
-    return [F.shiftrightunsigned(F.xxhash64(passage), k).bitwiseAND(F.lit(_PAIR))
-            for k in range(WORDS)]
+def passage_hashes(passage: Column) -> list[Column]:
+    """One hash for the narrow lanes, then one for each pair of wide lanes."""
+    return [F.xxhash64(passage), *[F.xxhash64(F.lit(k), passage) for k in range(WIDE_HASHES)]]
+
+
+def hash_words(hashes: list[Column]) -> list[Column]:
+    """The vector of one passage: bits k and k + 32 of its first hash are the lanes of word k, and
+    the halves of the other hashes follow."""
+    narrow = [F.shiftrightunsigned(hashes[0], k).bitwiseAND(F.lit(_PAIR)) for k in range(WORDS)]
+    return narrow + [half for wide in hashes[1:] for half in (
+        wide.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(wide, 32))]
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text",
                  passage_end: str = PASSAGE_END) -> DataFrame:
     """Add up the passage vectors of every text.
 
-    Returns ``keys``, ``lanes`` (array of 32 words with two lanes each) and ``passages`` (their
-    number). Rows with equal keys are summed as one document. A NULL or empty text has one empty
+    Returns ``keys``, ``lanes`` (array of 32 words with two narrow lanes each and 8 wide lanes) and
+    ``passages`` (their number, below 2^31). Rows with equal keys are summed as one document. A NULL or empty text has one empty
     passage. An empty table gives no rows.
     """
     passages = texts.select(*keys, F.explode(F.split(F.coalesce(text, F.lit("")), passage_end))
-                            .alias("passage")).select(*keys, F.xxhash64("passage").alias("hash"))
-    sums = [F.sum(F.shiftrightunsigned("hash", k).bitwiseAND(F.lit(_PAIR))).alias(f"w{k}")
-            for k in range(WORDS)]
+                            .alias("passage")).select(*keys, *[
+                                hashed.alias(f"hash{k}")
+                                for k, hashed in enumerate(passage_hashes(F.col("passage")))])
+    words = hash_words([F.col(f"hash{k}") for k in range(1 + WIDE_HASHES)])
+    sums = [F.sum(word).alias(f"w{k}") for k, word in enumerate(words)]
     return passages.groupBy(*keys).agg(F.count("*").alias("passages"), *sums).select(
-        *keys, F.array(*[f"w{k}" for k in range(WORDS)]).alias("lanes"), "passages")
+        *keys, F.array(*[f"w{k}" for k in range(len(words))]).alias("lanes"), "passages")
 
 
 def insert_passage(lanes: Column, passage: Column) -> Column:
     """The lanes of a document after ``passage`` is added to it."""
-    return F.zip_with(lanes, F.array(*passage_words(passage)), lambda a, b: a + b)
+    return F.zip_with(lanes, F.array(*hash_words(passage_hashes(passage))), lambda a, b: a + b)
 
 
 def delete_passage(lanes: Column, passage: Column) -> Column:
     """The lanes of a document after one occurrence of ``passage`` is removed from it."""
-    return F.zip_with(lanes, F.array(*passage_words(passage)), lambda a, b: a - b)
+    return F.zip_with(lanes, F.array(*hash_words(passage_hashes(passage))), lambda a, b: a - b)
 
 
 def likeness(lanes: Column, passages: Column, other: Column, other_passages: Column) -> Column:
     """Estimated share of passages in common, 0 to 1; 1 for equal fingerprints.
 
-    With lanes of -1 and 1 in place of 0 and 1, the mean square of the lanes' differences is the
+    With narrow lanes of -1 and 1 in place of 0 and 1, the mean square of the lanes' differences is the
     number of passages that only one side has, with a relative error of about 18%.
     """
     surplus = passages - other_passages
@@ -68,16 +80,19 @@ def likeness(lanes: Column, passages: Column, other: Column, other_passages: Col
         return (total + F.pow(2 * low - surplus, F.lit(2.0))
                 + F.pow(2 * high - surplus, F.lit(2.0)))
 
-    apart = F.aggregate(F.zip_with(lanes, other, lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
+    apart = F.aggregate(F.zip_with(F.slice(lanes, 1, WORDS), F.slice(other, 1, WORDS), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
                         F.lit(0.0), squares) / (2 * WORDS)
     return F.greatest(F.lit(0.0), 1 - apart / (passages + other_passages))
 
 
 def fingerprint_text(lanes: Column) -> Column:
-    """The 64 lanes modulo 2^16 as 256 hexadecimal digits."""
-    return F.array_join(F.transform(lanes, lambda word: F.lpad(F.lower(F.hex(
-        F.shiftrightunsigned(word, 16).bitwiseAND(F.lit(0xFFFF0000))
-        .bitwiseOR(word.bitwiseAND(F.lit(0xFFFF))))), 8, "0")), "")
+    """The 64 narrow lanes modulo 2^16 and the 8 wide ones in full, as 384 hexadecimal digits."""
+    def digits(words: Column, width: int) -> Column:
+        return F.array_join(F.transform(words, lambda word: F.lpad(F.lower(F.hex(word)), width, "0")), "")
+
+    narrow = F.transform(F.slice(lanes, 1, WORDS), lambda word: F.shiftrightunsigned(word, 16)
+                         .bitwiseAND(F.lit(0xFFFF0000)).bitwiseOR(word.bitwiseAND(F.lit(0xFFFF))))
+    return F.concat(digits(narrow, 8), digits(F.slice(lanes, WORDS + 1, 2 * WIDE_HASHES), 16))
 
 
 def with_next(documents: DataFrame, ranges: int) -> DataFrame:
