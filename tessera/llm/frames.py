@@ -43,6 +43,14 @@ def small_side(frame: DataFrame, rows: int = 100_000) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= rows else stored
 
 
+def spare_name(frame: DataFrame, name: str) -> str:
+    """``name``, followed by underscores until no column of ``frame`` has it."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def frequent_places(counts: DataFrame, least: int, places: int) -> np.ndarray:
     """One bit for each ``place`` below ``places`` whose ``count`` sums to ``least`` or more.
 

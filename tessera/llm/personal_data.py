@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import keep, small_side, table
+from tessera.llm.frames import keep, spare_name, store, table
 
 KINDS = ["email", "ip", "card", "phone"]
 # Each pattern starts only where a longer match could not have started before, so that long runs
@@ -89,8 +89,9 @@ def _overlaps(a: Column, b: Column) -> Column:
 def propose(documents: DataFrame) -> DataFrame:
     """Loosely matched spans with their features and what the checks say of them.
 
-    ``label`` is 1 for a checked span and 0 for one that is ruled out, by its own check or because
-    it overlaps a checked span. All others are ``open`` and have no label: they may be personal
+    ``label`` is 1 for a checked span and 0 for one that is ruled out: by its own check, because it
+    overlaps a checked span, or as a number that is part of a longer word, such as a key or a hash
+    in hexadecimal digits. All others are ``open`` and have no label: they may be personal
     data in a format that the strict patterns do not know.
     """
     text = F.coalesce("text", F.lit(""))
@@ -102,18 +103,22 @@ def propose(documents: DataFrame) -> DataFrame:
     span, found = F.col("span"), F.col("span.found")
     before = F.substring(F.col("text"), F.greatest(F.lit(1), span["start"] - 19),
                          F.least(F.lit(20), span["start"]))
-    after = F.substring(F.col("text"), span["end"] + 1, F.lit(1))
+    after = F.substring(F.col("text"), span["end"] + 1, F.lit(2))
+    in_word = (span["kind"] != "email") & (before.rlike(r"[\p{L}_]-?$") | after.rlike(r"^-?[\p{L}_]"))
     same = F.exists("strict", lambda s: (s["kind"] == span["kind"]) & (s["start"] == span["start"])
                     & (s["end"] == span["end"]))
     possible = F.when(span["kind"] == "ip", CHECKS["ip"](F.regexp_replace(found, "[:,-]", "."))) \
         .when(span["kind"] == "card", CHECKS["card"](found)).otherwise(F.lit(True))
-    is_open = possible & ~F.exists("strict", lambda s: _overlaps(s, span))
-    features = [F.array_position(F.array(*map(F.lit, KINDS)), span["kind"]), F.length(found),
-                F.length(_digits(found)), F.regexp_count(found, F.lit(r"\p{L}")),
+    is_open = possible & ~in_word & ~F.exists("strict", lambda s: _overlaps(s, span))
+    # National phone numbers are shorter than the international ones that the trees learn from.
+    is_phone = span["kind"] == "phone"
+    features = [F.array_position(F.array(*map(F.lit, KINDS)), span["kind"]),
+                F.when(is_phone, 0).otherwise(F.length(found)),
+                F.when(is_phone, 0).otherwise(F.length(_digits(found))), F.regexp_count(found, F.lit(r"\p{L}")),
                 F.regexp_count(found, F.lit(r"[^\p{L}0-9]+")), F.regexp_count(found, F.lit(r"\.")),
                 F.regexp_count(F.regexp_extract(found, "@(.*)", 1), F.lit(r"\.[A-Za-z]{2,}$")),
                 found.rlike(r"[^A-Za-z0-9]$"), before.rlike(CUES),
-                before.rlike(r"[\p{L}0-9.]$"), after.rlike(r"[\p{L}0-9]")]
+                before.rlike(r"[\p{L}0-9.]$"), after.rlike(r"^[\p{L}0-9]"), in_word]
     return spans.select("doc_id", "text_hash", "span",
                         F.when(same, 1.0).when(~is_open, 0.0).alias("label"), is_open.alias("open"),
                         F.array(*[f.cast("double") for f in features]).alias("features"))
@@ -161,17 +166,17 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     documents = documents.drop("base_spans", "spans")
     chosen = select_proposals(keep(propose(documents)))
-    extra = small_side(chosen.groupBy(F.col("doc_id").alias("extra_id"),
-                                      F.col("text_hash").alias("extra_hash"))
-                       .agg(F.sort_array(F.collect_set("span")).alias("extra")))
+    extra = spare_name(documents, "extra")
+    added = store(chosen.groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("spans"))
+                  .select(F.struct("doc_id", "text_hash", "spans").alias(extra)))
     found = documents.withColumn("base_spans", strict_spans(F.coalesce("text", F.lit("")))) \
-        .join(extra, F.col("doc_id").eqNullSafe(F.col("extra_id"))
-              & (F.xxhash64("text") == F.col("extra_hash")), "left")
-    merged = F.concat("base_spans", F.coalesce("extra", F.slice("base_spans", 1, 0)))
+        .join(added, F.col("doc_id").eqNullSafe(F.col(f"{extra}.doc_id"))
+              & (F.xxhash64("text") == F.col(f"{extra}.text_hash")), "left")
+    merged = F.concat("base_spans", F.coalesce(f"{extra}.spans", F.slice("base_spans", 1, 0)))
     # Within a kind, spans sort by their start, the first field that differs.
     ordered = F.concat(*[F.array_sort(of_kind(merged, kind)) for kind in KINDS])
-    return found.withColumn("spans", F.when(F.col("extra").isNull(), F.col("base_spans"))
-                            .otherwise(ordered)).drop("extra_id", "extra_hash", "extra")
+    return found.withColumn("spans", F.when(F.col(extra).isNull(), F.col("base_spans"))
+                            .otherwise(ordered)).drop(extra)
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -63,6 +63,18 @@ def test_national_phone_numbers_are_found(docs):
     assert all("<ip>" not in r.clean for r in found)
 
 
+def test_numbers_inside_longer_words_are_left_alone(docs):
+    # Made-up keys in hexadecimal digits, part numbers and phone numbers, each with what it is.
+    rows = [(i, f"call me at +1 (555) {100 + i}-{4000 + i} today") for i in range(150)]
+    rows += [(200 + i, f"token = \"ede43f{9405768150 + 7919 * i}ef{i}c-{4057681500 + i}\" key") for i in range(150)]
+    rows += [(400 + i, f"phone (555) {300 + i}-{5000 + i}, ref a{i}-{7405768150 + i}") for i in range(100)]
+    found = find_personal_data(docs(rows).withColumn("extra", F.lit("own"))).where("doc_id >= 200").collect()
+    added = [(r.text, s.found) for r in found for s in r.spans if s not in r.base_spans]
+    right = sum("(555)" in number for _, number in added)
+    assert right == 100 and right / len(added) > 0.95
+    assert {r.extra for r in found} == {"own"}
+
+
 def test_query_over_a_whole_table(spark, sf_medium):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_medium}/documents.parquet").collect()}
     rows = document_personal_data(spark, sf_medium).collect()
