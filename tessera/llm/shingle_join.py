@@ -238,7 +238,9 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     space with A-Z in lower case; a text with fewer words than a shingle is one shingle. NULL
     texts and texts without words have no shingles and are linked with nothing. There is one row
     for each input row; rows that share an id keep their own groups. An empty table stays empty.
+    Other columns are not read.
     """
+    documents = documents.select("doc_id", "text")
     sets = store(shingle_sets(documents, similarity))
     blocks = store(_blocks(sets, similarity))
     chosen = (sets.join(blocks.select("node"), "node", "left_semi")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import WORD, keep, small_side, table
+from tessera.llm.frames import WORD, keep, small_side, spare_name, table
 
 MAX_COPIES = 3
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -72,19 +72,23 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                 .withColumn("part", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
                 .withColumn("inclusion_odds", F.col("part") / (1 - F.col("part")))
                 .withColumn("wanted", F.col("part") * F.col("source_size")))
+    own = spare_name(documents, "own_plan")
     cuts = plan.join(_rank_cuts(drawn, plan), F.col("source").eqNullSafe(F.col("cut_source")),
-                     "left").select(F.col("source").alias("of"), "source_size", "target", "whole",
-                                    "inclusion_odds", "cut")
-    return (documents.withColumn("size", size).withColumn("random_odds", random_odds)
-            .join(small_side(cuts), F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("copies", (F.col("whole") + F.coalesce(
-                (_rank() <= F.col("cut")).cast("long"), F.lit(0))).cast("long"))
-            .drop("of", "whole", "inclusion_odds", "cut", "random_odds"))
-
-
-def _rank() -> Column:
+                     "left").select(F.struct("source", "source_size", "target", "whole",
+                                             "inclusion_odds", "cut").alias(own))
+    taken = _rank(random_odds, F.col(f"{own}.inclusion_odds")) <= F.col(f"{own}.cut")
+    return (documents.withColumn("size", size)
+            .join(small_side(cuts), F.col("source").eqNullSafe(F.col(f"{own}.source")))
+            .withColumns({"source_size": F.col(f"{own}.source_size"),
+                          "target": F.col(f"{own}.target"),
+                          "copies": (F.col(f"{own}.whole") + F.coalesce(taken.cast("long"), F.lit(0)))
+                          .cast("long")})
+            .drop(own))
+
+
+def _rank(random_odds: Column, inclusion_odds: Column) -> Column:
     """Pareto rank (random odds / inclusion odds), folded from 0..infinity into 0..1."""
-    return F.col("random_odds") / (F.col("random_odds") + F.col("inclusion_odds"))
+    return random_odds / (random_odds + inclusion_odds)
 
 
 def _rank_cuts(drawn: DataFrame, plan: DataFrame) -> DataFrame:
@@ -93,11 +97,12 @@ def _rank_cuts(drawn: DataFrame, plan: DataFrame) -> DataFrame:
     Ranks are first summed in about sqrt(documents) bins per source; only the bin in which the
     wish is met is then summed row by row, so no task holds a whole source.
     """
+    rank = _rank(F.col("random_odds"), F.col("inclusion_odds"))
     ranked = (drawn.join(plan.where("part > 0").select(
         F.col("source").alias("cut_source"), "inclusion_odds", "wanted", "documents"),
         F.col("source").eqNullSafe(F.col("cut_source")))
-        .select("cut_source", "wanted", "size", _rank().alias("rank"),
-                F.floor(_rank() * F.ceil(F.sqrt("documents"))).alias("bin")))
+        .select("cut_source", "wanted", "size", rank.alias("rank"),
+                F.floor(rank * F.ceil(F.sqrt("documents"))).alias("bin")))
     bins = ranked.groupBy("cut_source", "bin").agg(F.sum("size").alias("words"),
                                                    F.first("wanted").alias("wanted"))
     before = F.sum("words").over(Window.partitionBy("cut_source").orderBy("bin")) - F.col("words")

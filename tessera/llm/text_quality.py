@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tessera.llm.frames import small_side, store, table
+from tessera.llm.frames import small_side, spare_name, store, table
 
 ORDER = 4
 #: Unseen characters share what the model leaves to them evenly among so many.
@@ -260,9 +260,9 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     Repeated rows are judged alike; an empty table stays empty. ``slots``, a power of two, bounds
     what is sent to every task and does not change the result.
     """
-    documents = documents.drop("perplexity", "threshold", "keep").withColumns({
-        "judged_by": F.coalesce("lang", F.lit("")),
-        "judged_text": F.xxhash64(F.coalesce("text", F.lit("")))})
+    given = documents.drop("perplexity", "threshold", "keep")
+    language, text_key = F.coalesce("lang", F.lit("")), F.xxhash64(F.coalesce("text", F.lit("")))
+    documents = given.select("doc_id", "text", language.alias("judged_by"), text_key.alias("judged_text"))
     ids = small_side(trusted.select(F.col("doc_id").alias("trusted_id")).distinct())
     known = documents.join(ids, F.col("doc_id") == F.col("trusted_id")).select(
         F.col("judged_by").alias("lang"), "text", F.col("judged_text").alias("text_key"),
@@ -288,7 +288,10 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
                 F.when(F.col("threshold").isNotNull(), F.col("perplexity")).alias("perplexity"),
                 F.coalesce((F.col("perplexity") <= F.col("threshold"))
                            & (F.col("variety") >= F.col("least_variety")), F.lit(True)).alias("keep"))
-    return documents.join(judged, ["judged_by", "judged_text"], "left").drop("judged_by", "judged_text")
+    own = spare_name(given, "judgement")
+    return given.join(judged.select(F.struct("*").alias(own)),
+                      (language == F.col(f"{own}.judged_by")) & (text_key == F.col(f"{own}.judged_text")), "left") \
+        .withColumns({name: F.col(f"{own}.{name}") for name in ("threshold", "perplexity", "keep")}).drop(own)
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
