@@ -64,6 +64,60 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
 OF THIS SOFTWARE.
 """
+BSD_2_TEXT = """
+Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution.
+"""
+BSD_3_CLAUSE = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.
+"""
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+#: Digests of long licence texts in canonical form: the whole file as published and, where the
+#: terms are followed by advice on applying them, the terms alone.
+TEXT_DIGESTS = {
+    "Apache-2.0": [
+        "9d764d47d9375db1305a211958ca807f2a81d9bd957a0f6b9c17f9a0f447385f",
+        "59769c5c7ffc226e04badd6560322b29c01ba5ed32ab47675404ae3734d323f6",
+    ],
+    "MPL-2.0": [
+        "4bd53e5ba9a4d0ec7d9964eeeeb43f792349d59f7bf895ef26fa1b122b5ef1d5",
+    ],
+    "GPL-2.0-only": [
+        "b511edde7a26e94d3e33351f3870decfcd46ff8cd4304d2d3b0d542ac440830a",
+        "7be37721323c5a089217213a5e13b25d72e7b0ba7f00f07528a07d8743137bf2",
+    ],
+    "GPL-3.0-only": [
+        "1d7d6e5c9ae78a2cdfdd2539b282fa097f723494f53d2a00c67fbfb050ee6b49",
+        "1e6eddca0d5d7e5fa13add0716635d7d18d0d3a6029face480341e5a2b9ca85a",
+    ],
+    "LGPL-2.1-only": [
+        "bdee285fd46a5b3f3dc5009663604afa8b42fbcc00a9f82f27f31880ff6ad179",
+        "64801c29e7b629d04bdf7a6a4b73e5738ac3dd0df76e29140e37b38fb602d82b",
+    ],
+    "LGPL-3.0-only": [
+        "c8f34e56d44629392415cee3cff8b69452c95915dfd403ed49f54ffae16da7fb",
+    ],
+    "CC0-1.0": [
+        "5c8a81823751d937b2df490d8a979f52b040d97992e1b964609479caa95f4e30",
+    ],
+}
 #: Spellings that mean the same, replaced in this order in lower-case text.
 SPELLINGS = [("licence", "license"), ("sublicense", "sub license"),
              ("noncommercial", "non commercial"), ("sharealike", "share alike"),
@@ -104,28 +158,30 @@ def canonical_digest(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Licence texts and notices in columns ``license`` and ``license_text``."""
+    """Digests of licence texts and notices in columns ``license`` and ``known_digest``."""
     notices = [(spdx, notice.format(name)) for spdx, names in LICENSE_NAMES.items()
                for name in [spdx, *names] for notice in NOTICES]
-    return spark.createDataFrame(
-        [*notices, ("MIT", MIT_TEXT), ("MIT", "MIT License\n" + MIT_TEXT), ("ISC", ISC_TEXT),
-         ("ISC", "ISC License\n" + ISC_TEXT)], "license string, license_text string")
+    bodies = [("MIT", MIT_TEXT), ("ISC", ISC_TEXT), ("BSD-2-Clause", BSD_2_TEXT + BSD_DISCLAIMER),
+              ("BSD-3-Clause", BSD_2_TEXT + BSD_3_CLAUSE + BSD_DISCLAIMER)]
+    titled = [(spdx, f"{name}\n{body}") for spdx, body in bodies for name in LICENSE_NAMES[spdx]]
+    texts = spark.createDataFrame([*notices, *bodies, *titled], "license string, text string")
+    stored = [(spdx, known) for spdx, digests in TEXT_DIGESTS.items() for known in digests]
+    return texts.select("license", canonical_digest(F.col("text")).alias("known_digest")).union(
+        spark.createDataFrame(stored, "license string, known_digest string"))
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """Find the known licences that a document consists of or cites in a line of its own.
 
-    ``known`` has columns ``license`` and ``license_text``. Returns the id column, ``digest`` (of
+    ``known`` has columns ``license`` and ``known_digest`` (see ``canonical_digest``). Returns the id column, ``digest`` (of
     the whole text's canonical form; NULL for a NULL text or one without words), ``text_license``
     (the licence whose text the whole document is, else NULL) and ``line_licenses`` (sorted
     distinct licences of its lines, empty if none). If several licences share a canonical text,
     the first by name counts. There is one row for each input row, repeated rows included; other
     columns are not read.
     """
-    digests = small_side(known.select("license", canonical_digest(F.col("license_text"))
-                                      .alias("known_digest"))
-                         .where("known_digest is not null")
+    digests = small_side(known.where("known_digest is not null")
                          .groupBy("known_digest").agg(F.min("license").alias("license")))
     rows = documents.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"),
                             canonical_lines(F.col(text_column)).alias("lines"))
