@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import parse_decimal, parse_float
+from tessera.operators.dependencies import column_dependencies
 from tessera.operators.features import hash_folds, hash_split, scale_columns, scale_factor_table, scale_factors
 from tessera.operators.profile import complete_rows, correlation_matrix, describe, duplicate_groups, null_counts
 from tessera.operators.regression import (
@@ -131,6 +132,12 @@ def house_id_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def house_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, alone or in pairs, that determine another: they tell facts of a house from facts of a sale."""
+    sales = house_sales(spark, data_dir)
+    return column_dependencies(sales, sales.columns)
+
+
 def house_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, stddev, min and max of the eight staged columns over every staged row."""
     return describe(stage_houses(house_sales(spark, data_dir)), STAGED_COLUMNS)
