@@ -31,8 +31,9 @@ from tessera.operators.graphs import connected_components
 
 #: Rows of the matrix that one task multiplies with as many others.
 TILE = 3000
-#: Places by which shingles that occur once are recognised; one bit of each is sent to every task.
-PLACES = 1 << 26
+#: Fewest and most places by which shingles that occur once are recognised; one bit of each is sent
+#: to every task.
+FEWEST_PLACES, MOST_PLACES = 1 << 20, 1 << 28
 
 
 @dataclass(frozen=True)
@@ -82,23 +83,29 @@ def node_hash(row: bytes) -> int:
     return xxhash.xxh3_64_intdigest(row) - (1 << 63)
 
 
-def shingle_places(hashes: np.ndarray) -> np.ndarray:
+def number_of_places(documents: DataFrame) -> int:
+    """A power of two that grows with the text, so that about as many shingles share a place by chance."""
+    characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    return min(max(1 << (characters // 2).bit_length(), FEWEST_PLACES), MOST_PLACES)
+
+
+def shingle_places(hashes: np.ndarray, places: int) -> np.ndarray:
     # The low bits: shingles are chosen by their high ones.
-    return (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+    return (hashes & np.uint64(places - 1)).astype(np.int64)
 
 
-def repeated_places(documents: DataFrame, similarity: Similarity) -> np.ndarray:
+def repeated_places(documents: DataFrame, similarity: Similarity, places: int) -> np.ndarray:
     """One bit for each place that more than one of all first shingles falls on."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_hashes(text.as_py(), similarity.words) for text in batch.column(0)]
             firsts = [own[:similarity.first(len(own))] for own in sets if similarity.linkable(len(own))]
-            found, counts = np.unique(shingle_places(np.concatenate(firsts or [np.empty(0, np.uint64)])),
+            found, counts = np.unique(shingle_places(np.concatenate(firsts or [np.empty(0, np.uint64)]), places),
                                       return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts)],
                                              names=["place", "count"])
 
-    return frequent_places(documents.select("text").mapInArrow(place, "place int, count long"), 2, PLACES)
+    return frequent_places(documents.select("text").mapInArrow(place, "place int, count long"), 2, places)
 
 
 def shingle_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -106,7 +113,8 @@ def shingle_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     First shingles that certainly occur nowhere else are left out.
     """
-    repeated = documents.sparkSession.sparkContext.broadcast(repeated_places(documents, similarity))
+    places = number_of_places(documents)
+    repeated = documents.sparkSession.sparkContext.broadcast(repeated_places(documents, similarity, places))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +125,7 @@ def shingle_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
                 first = hashes[:similarity.first(size) if similarity.linkable(size) else 0]
                 sizes.append(size)
                 nodes.append(node_hash(hashes.tobytes()) if size else None)
-                firsts.append(first[has_bit(repeated.value, shingle_places(first))].view(np.int64))
+                firsts.append(first[has_bit(repeated.value, shingle_places(first, places))].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()),
                  pa.array(nodes, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],

@@ -62,3 +62,14 @@ def test_empty_table_and_null_ids(docs):
     assert near_duplicates(docs([])).count() == 0
     rows = near_duplicates(docs([(None, "a b c"), (4, "a b c"), (None, "d")])).collect()
     assert sorted((r.component_id is None, r.component_id or 0) for r in rows) == [(False, 4), (False, 4), (True, 0)]
+
+
+def test_few_single_shingles_are_sent_however_long_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "FEWEST_PLACES", 1 << 15)
+    similarity = Similarity(3, 90)
+    for count in (50, 800):
+        # Made-up texts that have no shingle in common.
+        texts = [(i, " ".join(f"w{i}x{k}" for k in range(200))) for i in range(count)]
+        sets = shingle_join.shingle_sets(spark.createDataFrame(texts, "doc_id long, text string"), similarity)
+        sent = sum(len(r["first"]) for r in sets.collect())
+        assert sent < 0.1 * count * similarity.first(198)
