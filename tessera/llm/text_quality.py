@@ -112,10 +112,9 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     level = store(counts)
     levels = level.withColumn("size", F.lit(ORDER))
     for size in range(ORDER - 1, 0, -1):
-        level = level.groupBy("model", F.expr("substring(run, 2)").alias("run")) \
-            .agg(F.count("*").alias("count"))
+        level = store(level.groupBy("model", F.expr("substring(run, 2)").alias("run"))
+                      .agg(F.count("*").alias("count")))
         levels = levels.unionByName(level.withColumn("size", F.lit(size)))
-    levels = store(levels)
     n = [None, *[F.count_if(F.col("count") == k).cast("double") for k in range(1, 5)]]
     ratio = F.try_divide(n[1], n[1] + 2 * n[2])
     exact = [k - (k + 1) * ratio * F.try_divide(n[k + 1], n[k]) for k in (1, 2, 3)]
@@ -167,7 +166,7 @@ def split_entries(entries: DataFrame, slots: int) -> tuple[tuple[np.ndarray, ...
 
     The arrays hold each slot's key, its value, and whether the table has entries of the slot.
     """
-    entries = store(entries.withColumn("slot", F.col("key").bitwiseAND(F.lit(slots - 1))))
+    entries = store(entries).withColumn("slot", F.col("key").bitwiseAND(F.lit(slots - 1)))
     used = store(entries.groupBy("slot").agg(
         F.max(F.struct("count", "key", "whole")).alias("top"), (F.count("*") > 1).alias("more"))
         .select("slot", "top.key", "top.whole", "more"))
@@ -238,6 +237,8 @@ def measure(texts: DataFrame, entries: DataFrame, slots: int = SLOTS) -> DataFra
     known = store(texts.select("model", "text_key", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
         read_all, "total double, runs long, variety double, wanted array<long>, times array<long>, "
                   "model string, text_key long"))
+    # The answers are stored, so no task needs the entries again.
+    shared.destroy()
     asked = known.where(F.size("wanted") > 0).dropDuplicates(["model", "text_key"]).select(
         "model", "text_key", F.explode(F.arrays_zip("wanted", "times")).alias("ask"))
     answers = asked.join(rest, F.col("ask.wanted") == F.col("key")).groupBy("model", "text_key") \

@@ -2,8 +2,10 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
+from tessera.llm import text_quality
 from tessera.llm.text_quality import (CHARACTERS, ORDER, count_runs, judge_quality,
                                       kneser_ney)
 
@@ -94,3 +96,18 @@ def test_held_out_accuracy(spark, sf_medium):
     counts = {(r.quality, r.keep): r["count"] for r in rows.groupBy("quality", "keep").count().collect()}
     assert counts[1, True] > 0.9 * (counts[1, True] + counts.get((1, False), 0))
     assert counts[0, False] > 0.7 * (counts[0, False] + counts.get((0, True), 0))
+
+
+def test_runs_are_stored_once(spark, monkeypatch):
+    stored, store = [], text_quality.store
+    monkeypatch.setattr(text_quality, "store", lambda frame: stored.append(store(frame)) or stored[-1])
+    model = kneser_ney(spark.createDataFrame([("m", "abcd", 2), ("m", "bcda", 1)], "model string, run string, count long"))
+    assert sum(f.count() for f in stored if set(f.columns) <= {"model", "run", "count", "size"}) == model.count()
+
+
+def test_entries_are_freed_after_use(docs, monkeypatch):
+    freed, destroy = [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda self: freed.append(self) or destroy(self))
+    frame = docs([(1, "some text"), (2, "more text")])
+    assert judge_quality(frame, frame.select("doc_id"), slots=4).count() == 2
+    assert len(freed) == 1
