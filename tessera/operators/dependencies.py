@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
 
-#: Share of determinant values tried first, as its inverse.
-FIRST_SLICE = 64
+#: About so many rows are tried first, then as many again that share their determinant values.
+ROWS_TRIED_FIRST = 20_000
+#: Dependent columns that one aggregate compares; the JVM compiles no aggregate of very many columns.
+COMPARED_TOGETHER = 6
 
 
 def column_dependencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -22,22 +24,28 @@ def column_dependencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     compared distinct rows share. Dependencies without a repeated value are not listed, and pairs
     are tried only for columns that neither of the two determines alone.
 
-    Each candidate is first tried on a slice of its determinant's values. A counterexample there
-    settles it; only what is left is checked over all rows. Rows are reduced to one per determinant
+    Each candidate is first tried on some of the rows, then on a slice of its determinant's values. A
+    counterexample there settles it; only what is left is checked over all rows. The first trials
+    stay as small however many rows there are. Rows are reduced to one per determinant
     value before they are shuffled. Dependent values are compared by a 64-bit hash.
     """
     cols = list(cols)
     ensure_checkpoint_dir(df.sparkSession)
-    rows = df.select(*cols).distinct().select(
-        F.array(*[_text(df, c) for c in cols]).alias("v")).checkpoint()
+    rows = df.select(*cols).distinct().select(F.array(*[_text(df, c) for c in cols]).alias("v")).select(
+        "v", F.transform("v", lambda text: F.when(text.isNotNull(), F.xxhash64(text))).alias("hashes")).checkpoint()
+    parts = max(1, rows.count() // ROWS_TRIED_FIRST)
+    # Few bytes can mean much work here, so these rows are dealt to all cores.
+    some = rows.where(F.pmod(F.xxhash64("v"), F.lit(parts)) == 0) \
+        .repartition(df.sparkSession.sparkContext.defaultParallelism).checkpoint()
+    trials = [(some, 1), (rows, parts), (rows, 1)] if parts > 1 else [(some, 1)]
     everything = range(len(cols))
     singles = {(a, None): {d for d in everything if d != a} for a in everything}
-    alone = _holding(rows, singles)
+    alone = _holding(trials, singles)
     pairs = {(a, b): {d for d in everything if d not in (a, b)
                       and d not in alone[a, None] and d not in alone[b, None]}
              for a in everything for b in everything if a < b}
     found = [(cols[a], None if b is None else cols[b], cols[d], repeated)
-             for (a, b), held in (alone | _holding(rows, pairs)).items()
+             for (a, b), held in (alone | _holding(trials, pairs)).items()
              for d, repeated in held.items() if repeated]
     return df.sparkSession.createDataFrame(
         found, "column_a string, column_b string, dependent string, n_repeated long")
@@ -50,10 +58,14 @@ def _text(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("string")
 
 
-def _holding(rows: DataFrame, candidates: dict[tuple, set[int]]) -> dict[tuple, dict[int, int]]:
-    """For each determinant the columns it fixes, with the number of its repeated values."""
+def _holding(trials: Sequence[tuple[DataFrame, int]], candidates: dict[tuple, set[int]],
+             ) -> dict[tuple, dict[int, int]]:
+    """For each determinant the columns it fixes, with the number of its repeated values.
+
+    Trials are rows and slices of determinant values; the last one takes all of both.
+    """
     left = candidates
-    for slices in (FIRST_SLICE, 1):
+    for rows, slices in trials:
         left = {key: wanted for key, wanted in left.items() if wanted}
         broken, repeated = _try_values(rows, left, slices) if left else ({}, {})
         left = {key: wanted - broken.get(key, set()) for key, wanted in left.items()}
@@ -62,21 +74,28 @@ def _holding(rows: DataFrame, candidates: dict[tuple, set[int]]) -> dict[tuple,
 
 def _try_values(rows: DataFrame, candidates: dict[tuple, set[int]], slices: int) -> tuple[dict, dict]:
     """Refuted columns and counts of repeated values, from one in ``slices`` determinant values."""
-    keys = list(candidates)
-    dependents = sorted(set().union(*candidates.values()))
-    sets = F.array(*[F.struct(F.lit(i).alias("set"), F.lit(a).alias("a"), F.lit(a if b is None else b).alias("b"))
-                     for i, (a, b) in enumerate(keys)])
+    width = COMPARED_TOGETHER
+    tries = [(key, wanted[at:at + width]) for key, wanted in ((key, sorted(own)) for key, own in candidates.items())
+             for at in range(0, len(wanted), width)]
+    # As text, which is much faster to build than thousands of column objects.
+    sets = F.expr("array(" + ", ".join(f"named_struct('set', {i}, 'a', {a}, 'b', {a if b is None else b})"
+                                       for i, ((a, b), _) in enumerate(tries)) + ")")
     determinants = F.transform(sets, lambda s: F.struct(
         s.set.alias("set"), F.get("v", s.a).alias("a"), F.get("v", s.b).alias("b")))
     tried = F.filter(determinants, lambda s: s.a.isNotNull() & s.b.isNotNull()
                      & (F.pmod(F.xxhash64(s.a, s.b), F.lit(slices)) == 0))
-    hashes = [F.when(F.get("v", F.lit(d)).isNotNull(), F.xxhash64(F.get("v", F.lit(d)))).alias(f"d{d}")
-              for d in dependents]
-    per_value = rows.select(F.explode(tried).alias("s"), *hashes).groupBy("s.set", "s.a", "s.b").agg(
-        *[f(f"d{d}").alias(f"{name}{d}") for d in dependents
-          for name, f in (("n", F.count), ("lo", F.min), ("hi", F.max))])
+    places = [F.expr("array(" + ", ".join(str(own[i] if i < len(own) else -1) for _, own in tries) + ")")
+              for i in range(width)]
+    per_value = rows.select(F.explode(tried).alias("s"), "hashes").select(
+        "s.*", *[F.get("hashes", F.get(place, F.col("s.set"))).alias(f"d{i}") for i, place in enumerate(places)]) \
+        .groupBy("set", "a", "b").agg(*[f(f"d{i}").alias(f"{name}{i}") for i in range(width)
+                                        for name, f in (("n", F.count), ("lo", F.min), ("hi", F.max))])
     per_set = per_value.groupBy("set").agg(
-        *[F.max(F.col(f"lo{d}") < F.col(f"hi{d}")).alias(f"broken{d}") for d in dependents],
-        *[F.count_if(F.col(f"n{d}") > 1).alias(f"repeated{d}") for d in dependents]).collect()
-    return ({keys[r["set"]]: {d for d in dependents if r[f"broken{d}"]} for r in per_set},
-            {keys[r["set"]]: {d: r[f"repeated{d}"] for d in dependents} for r in per_set})
+        *[F.max(F.col(f"lo{i}") < F.col(f"hi{i}")).alias(f"broken{i}") for i in range(width)],
+        *[F.count_if(F.col(f"n{i}") > 1).alias(f"repeated{i}") for i in range(width)]).collect()
+    broken, repeated = {}, {}
+    for r in per_set:
+        key, own = tries[r["set"]]
+        broken.setdefault(key, set()).update(d for i, d in enumerate(own) if r[f"broken{i}"])
+        repeated.setdefault(key, {}).update({d: r[f"repeated{i}"] for i, d in enumerate(own)})
+    return broken, repeated

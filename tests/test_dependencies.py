@@ -10,6 +10,7 @@ from itertools import combinations
 
 import pytest
 
+from tessera.operators import dependencies
 from tessera.operators.dependencies import column_dependencies
 from tessera.plans.houses import house_column_dependencies, house_sales
 
@@ -52,6 +53,18 @@ def test_same_as_comparing_rows(spark, n):
         assert {r[:3] for r in got} >= {("a", None, "from_a"), ("a", "b", "from_both")}
 
 
+def test_first_trials_settle_nothing_wrongly(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "ROWS_TRIED_FIRST", 40)
+    rng = random.Random(3)
+    # "almost" follows from "a" but for one row, which the first trials may miss.
+    rows = [(a, b, a % 7, a * b % 11, a % 5 if i else 9)
+            for i, (a, b) in enumerate((rng.randint(0, 90), rng.randint(0, 5)) for _ in range(600))]
+    names = ["a", "b", "from_a", "from_both", "almost"]
+    got = [tuple(r) for r in column_dependencies(spark.createDataFrame(rows, names), names).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == _brute_force(rows, names)
+
+
 def test_house_sales(spark):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     sales = house_sales(spark, data_dir)
